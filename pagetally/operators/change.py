@@ -17,6 +17,10 @@ from pagetally.schemas import CHANGE_COLUMNS
 
 TOP_MOVERS_N = 100
 
+# Order of the movers report: largest change first, then language and page.
+def movers_order() -> list:
+    return [F.desc("Change"), F.asc("Language"), F.asc("Page")]
+
 
 def _hour(facts: DataFrame, label: str, name: str) -> DataFrame:
     return (
@@ -53,9 +57,7 @@ def top_movers(facts: DataFrame, before: str, after: str, n: int = TOP_MOVERS_N)
     Ties are ordered by language then page.  Spark plans this as a
     ``TakeOrderedAndProject``: each task keeps its own top ``n``.
     """
-    return hourly_change(facts, before, after).orderBy(
-        F.desc("Change"), F.asc("Language"), F.asc("Page")
-    ).limit(n).select(*CHANGE_COLUMNS)
+    return hourly_change(facts, before, after).orderBy(*movers_order()).limit(n).select(*CHANGE_COLUMNS)
 
 
 def top_movers_every_hour(facts: DataFrame, n: int = TOP_MOVERS_N) -> DataFrame:

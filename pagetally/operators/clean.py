@@ -135,8 +135,13 @@ def clean_pagecounts(lines: DataFrame, words: tuple[str, ...] = EXCLUDED_WORDS)
     One row per kept line; repeated lines stay and titles are not normalized.
     A project code that starts with a dot gives an empty Language.
     """
+    return clean_pagecounts_of(classify_lines(lines, words))
+
+
+def clean_pagecounts_of(classified: DataFrame) -> DataFrame:
+    """Clean typed records of lines already classified by :func:`classify_lines`."""
     return (
-        classify_lines(lines, words)
+        classified
         .where(F.col("reason").isNull())
         .select(
             language_of(F.col("project")).alias("Language"),

@@ -13,6 +13,10 @@ from pagetally.operators.facts import distinct_facts, in_hours
 
 TOP_LANGUAGES_N = 1000
 
+# Order of the language ranking: most viewed first, then code (null first).
+def language_order() -> list:
+    return [F.desc("Nums"), F.asc_nulls_first("Language")]
+
 
 def language_totals(facts: DataFrame, measure: str = "views", first: str | None = None, last: str | None = None) -> DataFrame:
     """One row per language (null its own row) with ``Nums`` over the chosen hours."""
@@ -31,7 +35,7 @@ def top_languages(
     """Languages by ``Nums`` descending, then code ascending (null first), at most ``n``."""
     return (
         language_totals(facts, measure, first, last)
-        .orderBy(F.desc("Nums"), F.asc_nulls_first("Language"))
+        .orderBy(*language_order())
         .limit(n)
     )
 

@@ -5,6 +5,7 @@ The folder holds one table per dataset, ``<folder>/<name>.parquet``:
 * ``dump_lines``    landed dump lines (``file_name``, ``line`` bytes)
 * ``dump_fetches``  the fetch log
 * ``view_facts``    the fact table of views per language, page and hour
+* ``csv_lines``     clean CSV files of earlier ingest runs, one row per line
 
 Each function takes the session and the folder and returns a lazy DataFrame,
 so the caller decides whether to show, count, write or export it.  Hours and
@@ -17,7 +18,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pagetally.operators import change, clean, facts, languages, ranking
-from pagetally.sources import fetchlog
+from pagetally.plans import jobs, sinks, tables
+from pagetally.schemas import CLEAN_COLUMNS
+from pagetally.session import new_database_name, new_scratch_path
+from pagetally.sources import cleancsv, fetchlog
 from pagetally.sources.dumps import read_dump_table
 
 FIRST_HOUR = "2012/01/01-00"
@@ -199,3 +203,109 @@ def fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 def missing_hours(spark: SparkSession, folder: str, start: str = "2012/1/1-0", end: str = "2012/1/3-23") -> DataFrame:
     """Hours of the range with no successful fetch."""
     return fetchlog.missing_hours(spark, table(spark, folder, "dump_fetches"), start, end)
+
+
+# Clean CSV files held as lines.
+
+def _csv_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return cleancsv.parse_csv_lines(table(spark, folder, "csv_lines"))
+
+
+def load_clean_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed data rows of all clean CSV files; rows with a bad count are dropped."""
+    return cleancsv.load_clean_csv(_csv_rows(spark, folder))
+
+
+def bad_csv_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Data rows of the clean CSV files that a strict load would refuse."""
+    return cleancsv.bad_csv_rows(_csv_rows(spark, folder))
+
+
+def csv_file_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per clean CSV file: header, data rows, bad rows and hours."""
+    return cleancsv.csv_file_summary(table(spark, folder, "csv_lines"))
+
+
+def union_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed records of every clean CSV file, tagged with the file."""
+    return cleancsv.union_hours(_csv_rows(spark, folder))
+
+
+def reconcile_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour, views in the clean CSV files against views in the fact table."""
+    return jobs.reconcile_load(_csv_rows(spark, folder), _facts(spark, folder))
+
+
+def stage_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Content of the typed staging table of a load of the clean CSV files."""
+    db = new_database_name()
+    return jobs.staged_rows(spark, _csv_rows(spark, folder), db, new_scratch_path(spark, db))
+
+
+def load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads the clean CSV files into a new fact table; returns the appended rows."""
+    db = new_database_name()
+    outcome = jobs.load_job(spark, _csv_rows(spark, folder), "view_facts", db, new_scratch_path(spark, db))
+    return spark.table(outcome.table)
+
+
+def strict_load_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """The strict load of the clean CSV files: bad rows, files holding them, and whether it loaded."""
+    db = new_database_name()
+    outcome = jobs.load_job(
+        spark, _csv_rows(spark, folder), "view_facts", db, new_scratch_path(spark, db),
+        strict=True, bad_rows_folder=new_scratch_path(spark, "bad-rows"),
+    )
+    return spark.createDataFrame(
+        [(outcome.bad_rows, outcome.bad_files or 0, outcome.loaded)], "bad_rows bigint, bad_files bigint, loaded boolean"
+    )
+
+
+def write_clean_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean records written twice as CSV per hour, read back: the second write replaces the first."""
+    out = new_scratch_path(spark, "clean-csv")
+    records = clean.clean_pagecounts(_dumps(spark, folder))
+    sinks.write_clean_csv(records, out)
+    sinks.write_clean_csv(records, out)
+    return sinks.read_written_csv(spark, out).select(*CLEAN_COLUMNS)
+
+
+def quarantine_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected dump lines with their reason, written to a quarantine folder and read back."""
+    out = new_scratch_path(spark, "quarantine")
+    return jobs.read_quarantine(spark, jobs.quarantine(_dumps(spark, folder), out))
+
+
+def report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The top-pages report exported as one CSV file, read back in file order."""
+    out = jobs.report_job(spark, _facts(spark, folder), new_scratch_path(spark, "top-pages"))
+    return sinks.read_export(
+        spark, out, "Language string, Page string, Date_time string, Total_views bigint, rank bigint"
+    )
+
+
+def movers_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The top-movers report exported as one CSV file, read back in file order."""
+    out = jobs.movers_report_job(spark, _facts(spark, folder), new_scratch_path(spark, "movers"), FIRST_HOUR, SECOND_HOUR)
+    return sinks.read_export(spark, out, "Page string, Language string, Change bigint")
+
+
+def languages_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The language ranking exported as one CSV file, read back in file order."""
+    out = jobs.languages_report_job(spark, _facts(spark, folder), new_scratch_path(spark, "languages"))
+    return sinks.read_export(spark, out, "Language string, Nums bigint")
+
+
+def export_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The language ranking exported as one CSV file, read back in file order."""
+    return languages_report_job(spark, folder)
+
+
+def materialize_result(spark: SparkSession, folder: str) -> DataFrame:
+    """The top-movers report stored in a new table of a new database; returns its content."""
+    db = new_database_name()
+    tables.ensure_database(spark, db, new_scratch_path(spark, db))
+    name = tables.materialize_result(
+        change.top_movers(_facts(spark, folder), FIRST_HOUR, SECOND_HOUR), f"{db}.top_movers"
+    )
+    return spark.table(name)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,17 +13,25 @@ def shared_dir(spark: SparkSession) -> str:
 
     Intermediate tables and landed files must be visible to every executor and
     survive the loss of one, so they live under this folder rather than on a
-    machine-local disk.  The setting is read from the session; callers that
-    run without a cluster (tests, a laptop) set it before calling.
+    machine-local disk.  The setting is read from the session.  Only a
+    local-mode session (tests, a laptop) without the setting gets a fresh
+    folder of its own; a cluster session without it is an error.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        folder = tempfile.mkdtemp(prefix="pagetally-")
+        spark.sparkContext.setCheckpointDir(folder)
+        folder = spark.sparkContext.getCheckpointDir() or folder
     return folder.rstrip("/")
 
 
 def new_scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unused path under the shared folder for one run's intermediate output."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def new_database_name(label: str = "pagetally") -> str:
+    """A fresh database name for one run."""
+    return f"{label}_{uuid.uuid4().hex[:12]}"

@@ -33,6 +33,22 @@ def read_dump_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return page_dumps(lines)
 
 
+def stream_dump_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of page-dump files as they land under ``path``, as a stream.
+
+    The same rows as :func:`read_dump_lines`, file by file: every file that
+    appears is read once, whole, in some micro-batch.
+    """
+    reader = spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    lines = reader.text(path).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("value").cast("binary").alias("line"),
+    )
+    return page_dumps(lines)
+
+
 def read_dump_table(spark: SparkSession, path: str) -> DataFrame:
     """Dump lines already landed as a Parquet table of ``file_name`` and ``line`` (bytes)."""
     return spark.read.parquet(path).select("file_name", "line")
