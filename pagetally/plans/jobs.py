@@ -227,3 +227,59 @@ SELECT coalesce(c.Date_time, f.Date_time) AS Date_time, c.csv_views, f.fact_view
        coalesce(c.csv_views = f.fact_views, false) AS match
 FROM c FULL OUTER JOIN f ON c.Date_time = f.Date_time
 """
+
+
+# Reference SQL of the jobs, over views named dump_lines, view_facts and csv_lines.
+LOADED_FACTS_SQL = cleancsv._CSV_PARSED + """
+SELECT Language, Page, CAST(SUM(CAST(View_count AS BIGINT)) AS BIGINT) AS Total_views, Date_time
+FROM r WHERE views_ok AND bytes_ok GROUP BY Language, Page, Date_time
+"""
+
+APPEND_FACTS_SQL = f"""
+SELECT Language, Page, Total_views, Date_time FROM view_facts
+UNION ALL
+SELECT * FROM ({LOADED_FACTS_SQL})
+"""
+
+REPLACE_HOURS_LOAD_SQL = f"""
+WITH n AS ({LOADED_FACTS_SQL})
+SELECT Language, Page, Total_views, Date_time FROM view_facts
+WHERE Date_time NOT IN (SELECT Date_time FROM n)
+UNION ALL
+SELECT * FROM n
+"""
+
+STRICT_LOAD_GATE_SQL = cleancsv._CSV_PARSED + """
+SELECT CAST(count(*) AS BIGINT) AS bad_rows, CAST(count(DISTINCT file_name) AS BIGINT) AS bad_files,
+       count(*) = 0 AS loaded
+FROM r WHERE NOT (views_ok AND bytes_ok)
+"""
+
+CLEAN_CSV_ROUND_TRIP_SQL = f"""
+SELECT nullif(Language, '') AS Language, Page, View_count, Bytes_transferred, Date_time
+FROM ({clean.CLEAN_PAGECOUNTS_SQL})
+"""
+
+DUMP_TO_TOP_PAGES_SQL = f"""
+WITH f AS (
+  SELECT nullif(Language, '') AS Language, Page, CAST(SUM(View_count) AS BIGINT) AS Total_views, Date_time
+  FROM ({clean.CLEAN_PAGECOUNTS_SQL}) GROUP BY 1, 2, 4),
+r AS (
+  SELECT Language, Page, Date_time, Total_views,
+         CAST(ROW_NUMBER() OVER (PARTITION BY Language, Date_time ORDER BY Total_views DESC, Page) AS BIGINT) AS rank
+  FROM f)
+SELECT * FROM r WHERE rank <= 10 ORDER BY Date_time, Language NULLS FIRST, rank
+"""
+
+BACKFILL_SQL = f"""
+WITH h AS (
+  SELECT strftime(t, '%Y/%m/%d-%H') AS Date_time
+  FROM generate_series(TIMESTAMP '2012-01-01 00:00:00', TIMESTAMP '2012-01-03 23:00:00', INTERVAL 1 HOUR) s(t)
+  WHERE strftime(t, '%Y/%m/%d-%H') NOT IN (SELECT DISTINCT Date_time FROM view_facts)),
+n AS (
+  SELECT nullif(Language, '') AS Language, Page, CAST(SUM(View_count) AS BIGINT) AS Total_views, Date_time
+  FROM ({clean.CLEAN_PAGECOUNTS_SQL}) WHERE Date_time IN (SELECT Date_time FROM h) GROUP BY 1, 2, 4)
+SELECT Language, Page, Total_views, Date_time FROM view_facts
+UNION ALL
+SELECT Language, Page, Total_views, Date_time FROM n
+"""

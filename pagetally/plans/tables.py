@@ -74,17 +74,30 @@ def replace_hours(spark: SparkSession, facts: DataFrame, table: str) -> None:
         spark.conf.set(key, before)
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    """Storage location of ``table`` as recorded in the catalog."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"].rstrip("/")
+
+
 def compact_table(spark: SparkSession, table: str) -> str:
     """Rewrites ``table`` with identical rows collapsed, keeping its hour partitioning.
 
-    The distinct rows are written to a new table first and the names are then
-    swapped in the catalog, so a reader sees either the old table or the
-    whole new one, never a half-written one.  The old data is dropped only
-    after the swap.  Returns the table name.
+    The distinct rows are first written in full to a new folder beside the
+    table, registered as a table of their own; only then are the names
+    swapped in the catalog.  A reader therefore sees the old table or the
+    whole new one, never a half-written one.  The new table owns its folder
+    outside the managed tree, so the rename moves no files and its partition
+    locations stay valid.  The old table is dropped after the swap.  Returns
+    the table name.
     """
     suffix = uuid.uuid4().hex[:12]
     fresh, old = f"{table}__compact_{suffix}", f"{table}__old_{suffix}"
-    spark.table(table).select(*FACT_COLUMNS).distinct().write.partitionBy(HOUR).format("parquet").saveAsTable(fresh)
+    folder = f"{table_location(spark, table)}__compact_{suffix}"
+    (
+        spark.table(table).select(*FACT_COLUMNS).distinct()
+        .write.partitionBy(HOUR).format("parquet").option("path", folder).saveAsTable(fresh)
+    )
     spark.sql(f"ALTER TABLE {_quote(table)} RENAME TO {_quote(old)}")
     spark.sql(f"ALTER TABLE {_quote(fresh)} RENAME TO {_quote(table)}")
     spark.sql(f"DROP TABLE {_quote(old)}")

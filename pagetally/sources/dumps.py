@@ -52,3 +52,10 @@ def stream_dump_lines(spark: SparkSession, path: str, max_files_per_trigger: int
 def read_dump_table(spark: SparkSession, path: str) -> DataFrame:
     """Dump lines already landed as a Parquet table of ``file_name`` and ``line`` (bytes)."""
     return spark.read.parquet(path).select("file_name", "line")
+
+
+# Reference SQL, over a table or view named dump_lines.
+READ_DUMP_LINES_SQL = r"""
+SELECT file_name, line FROM dump_lines
+WHERE regexp_full_match(file_name, 'pagecounts-[0-9]{8}-[0-9]{6}(\.gz)?')
+"""
