@@ -16,6 +16,14 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 )
 TOKEN_PATTERN = f"[^{WHITESPACE_CLASS}]+"
+SEPARATOR_PATTERN = f"[{WHITESPACE_CLASS}]+"
+
+# The same characters as a plain string, for trimming both ends of a line.
+WHITESPACE_CHARS = "".join(
+    chr(c)
+    for c in [*range(0x9, 0xE), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+              0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+)
 
 # Title words that mark non-article pages; matched case-sensitively anywhere
 # in the title, with no colon required.
@@ -27,8 +35,16 @@ INT64_PATTERN = r"^-?[0-9]+$"
 
 
 def tokens(line: Column) -> Column:
-    """Maximal runs of non-whitespace characters of ``line``, in order."""
-    return F.regexp_extract_all(line, F.lit(TOKEN_PATTERN), 0)
+    """Maximal runs of non-whitespace characters of ``line``, in order.
+
+    The line is trimmed of whitespace at both ends by a character-set trim,
+    then split on runs of whitespace: about twice as fast as extracting every
+    match of the token pattern.  A blank line gives an empty list.
+    """
+    trimmed = F.trim(line, F.lit(WHITESPACE_CHARS))
+    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(
+        F.split(trimmed, SEPARATOR_PATTERN)
+    )
 
 
 def is_int64(text: Column) -> Column:
