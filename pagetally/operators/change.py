@@ -63,18 +63,36 @@ def top_movers(facts: DataFrame, before: str, after: str, n: int = TOP_MOVERS_N)
 def top_movers_every_hour(facts: DataFrame, n: int = TOP_MOVERS_N) -> DataFrame:
     """For every hour with data in the hour before it, the ``n`` pages that rose most.
 
-    Each row of an hour is joined to the rows of the same page in the next
-    clock hour, so a gap in the data compares nothing rather than the wrong
-    hours.  The per-hour ranking is pre-trimmed in every task before its
-    shuffle.
+    Each fact row stands for its page twice: as an "after" total of its own
+    hour and as a "before" total of the next clock hour.  One aggregation per
+    (Language, Page, hour) then gathers the distinct totals of both sides, so
+    identical reloads collapse and the pairing needs a single shuffle, with
+    map-side combining, instead of a distinct and a self-join on each side.
+    A group holds only the few totals of one page in two hours.  A gap in the
+    data pairs nothing rather than the wrong hours.  The per-hour ranking is
+    trimmed to ``n`` in every task before its shuffle.
     """
-    d = distinct_facts(facts.where(F.col("Language").isNotNull()))
-    prev = d.select(
-        "Language", "Page", next_hour_label(F.col("Date_time")).alias("Date_time"), F.col("Total_views").alias("before")
+    rows = facts.where(F.col("Language").isNotNull() & F.col("Page").isNotNull() & F.col("Date_time").isNotNull())
+    sides = rows.select(
+        "Language",
+        "Page",
+        "Total_views",
+        F.explode(
+            F.array(
+                F.struct(F.col("Date_time").alias("hour"), F.lit(True).alias("after")),
+                F.struct(next_hour_label(F.col("Date_time")).alias("hour"), F.lit(False).alias("after")),
+            )
+        ).alias("side"),
     )
-    cur = d.select("Language", "Page", "Date_time", F.col("Total_views").alias("after"))
-    pairs = prev.join(cur, ["Language", "Page", "Date_time"], "inner").select(
-        "Date_time", "Page", "Language", (F.col("after") - F.col("before")).alias("Change")
+    grouped = sides.groupBy("Language", "Page", F.col("side.hour").alias("Date_time")).agg(
+        F.collect_set(F.when(F.col("side.after"), F.col("Total_views"))).alias("afters"),
+        F.collect_set(F.when(~F.col("side.after"), F.col("Total_views"))).alias("befores"),
+    )
+    pairs = (
+        grouped.where((F.size("afters") > 0) & (F.size("befores") > 0))
+        .select("Date_time", "Page", "Language", F.explode("afters").alias("after"), "befores")
+        .select("Date_time", "Page", "Language", "after", F.explode("befores").alias("before"))
+        .select("Date_time", "Page", "Language", (F.col("after") - F.col("before")).alias("Change"))
     )
     order = Window.partitionBy("Date_time").orderBy(F.desc("Change"), F.asc("Language"), F.asc("Page"))
     return (

@@ -103,10 +103,13 @@ def hour_load_summary(facts: DataFrame) -> DataFrame:
 
 
 def language_hour_totals(facts: DataFrame) -> DataFrame:
-    """Views and distinct pages per language and hour, over distinct fact rows."""
-    per_page = distinct_facts(facts).groupBy("Language", "Date_time", "Page").agg(
-        F.sum("Total_views").alias("views")
-    )
+    """Views and distinct pages per language and hour, over distinct fact rows.
+
+    Within one page-hour the distinct rows are exactly its distinct totals, so
+    a distinct sum per page-hour replaces a separate distinct over the table:
+    two shuffles instead of three.
+    """
+    per_page = facts.groupBy("Language", "Date_time", "Page").agg(F.sum_distinct("Total_views").alias("views"))
     return per_page.groupBy("Language", "Date_time").agg(
         F.sum("views").alias("views"), F.count(F.lit(1)).alias("pages")
     )
