@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetally.functions import next_hour_label
-from pagetally.operators.facts import distinct_facts
 from pagetally.schemas import CHANGE_COLUMNS
 
 TOP_MOVERS_N = 100
@@ -22,13 +21,6 @@ def movers_order() -> list:
     return [F.desc("Change"), F.asc("Language"), F.asc("Page")]
 
 
-def _hour(facts: DataFrame, label: str, name: str) -> DataFrame:
-    return (
-        distinct_facts(facts.where((F.col("Date_time") == label) & F.col("Language").isNotNull()))
-        .select("Language", "Page", F.col("Total_views").alias(name))
-    )
-
-
 def hourly_change(
     facts: DataFrame, before: str, after: str, absolute: bool = False, missing: str = "skip"
 ) -> DataFrame:
@@ -36,19 +28,38 @@ def hourly_change(
 
     ``absolute=True`` gives the size of the change.  ``missing='zero'`` also
     keeps pages seen in one hour only, counting the other side as zero views.
+
+    Only the two hours are read (partition filters on the fact table).  One
+    aggregation per (Language, Page) gathers the distinct totals of each
+    hour, so identical reloads collapse and the pairing costs one shuffle; a
+    page-hour with two different totals pairs with each total of the other
+    hour, as a join of the distinct rows would.
     """
-    b = _hour(facts, before, "before")
-    a = _hour(facts, after, "after")
+    if missing not in ("skip", "zero"):
+        raise ValueError("missing must be 'skip' or 'zero'")
+    rows = facts.where(F.col("Date_time").isin(before, after) & F.col("Language").isNotNull())
+    hour = F.col("Date_time")
+    grouped = rows.groupBy("Language", "Page").agg(
+        F.collect_set(F.when(hour == before, F.col("Total_views"))).alias("befores"),
+        F.collect_set(F.when(hour == after, F.col("Total_views"))).alias("afters"),
+    )
     if missing == "skip":
-        pairs = b.join(a, ["Language", "Page"], "inner")
-    elif missing == "zero":
-        pairs = b.join(a, ["Language", "Page"], "full_outer")
+        grouped = grouped.where((F.size("befores") > 0) & (F.size("afters") > 0))
     else:
-        raise ValueError("missing must be 'skip' or 'zero'")
-    change = F.coalesce(F.col("after"), F.lit(0)) - F.coalesce(F.col("before"), F.lit(0))
+        zero = F.array(F.lit(0).cast("long"))
+        grouped = grouped.select(
+            "Language",
+            "Page",
+            F.when(F.size("befores") > 0, F.col("befores")).otherwise(zero).alias("befores"),
+            F.when(F.size("afters") > 0, F.col("afters")).otherwise(zero).alias("afters"),
+        )
+    pairs = grouped.select("Language", "Page", F.explode("afters").alias("a"), "befores").select(
+        "Language", "Page", "a", F.explode("befores").alias("b")
+    )
+    delta = F.col("a") - F.col("b")
     if absolute:
-        change = F.abs(change)
-    return pairs.select("Page", "Language", change.alias("Change"))
+        delta = F.abs(delta)
+    return pairs.select("Page", "Language", delta.alias("Change"))
 
 
 def top_movers(facts: DataFrame, before: str, after: str, n: int = TOP_MOVERS_N) -> DataFrame:
