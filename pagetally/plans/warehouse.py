@@ -23,6 +23,7 @@ from pagetally.schemas import CLEAN_COLUMNS
 from pagetally.session import new_database_name, new_scratch_path
 from pagetally.sources import cleancsv, fetchlog
 from pagetally.sources.dumps import read_dump_table
+from pagetally.sources.parquet import read_table
 
 FIRST_HOUR = "2012/01/01-00"
 SECOND_HOUR = "2012/01/01-01"
@@ -30,7 +31,7 @@ SECOND_HOUR = "2012/01/01-01"
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of ``folder``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return read_table(spark, f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def _dumps(spark: SparkSession, folder: str) -> DataFrame:

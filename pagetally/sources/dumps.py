@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetally.operators.clean import page_dumps
+from pagetally.sources.parquet import read_table
 
 
 def read_dump_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -50,18 +51,8 @@ def stream_dump_lines(spark: SparkSession, path: str, max_files_per_trigger: int
 
 
 def read_dump_table(spark: SparkSession, path: str) -> DataFrame:
-    """Dump lines already landed as a Parquet table of ``file_name`` and ``line`` (bytes).
-
-    Cleaning is CPU-bound (a regular expression per line), so a table that
-    scans as fewer tasks than the cluster has cores (one large row group, say)
-    is spread round-robin over the cores first.  A table of many files already
-    scans as many tasks and is read as it is, with no shuffle.
-    """
-    lines = spark.read.parquet(path).select("file_name", "line")
-    cores = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        lines = lines.repartition(cores)
-    return lines
+    """Dump lines already landed as a Parquet table of ``file_name`` and ``line`` (bytes)."""
+    return read_table(spark, path).select("file_name", "line")
 
 
 # Reference SQL, over a table or view named dump_lines.

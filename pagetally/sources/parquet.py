@@ -1,0 +1,21 @@
+"""Reading Parquet tables at full parallelism."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The Parquet table at ``path``, spread over the cores when it scans as too few tasks.
+
+    A table written as one large row group scans as one task, and everything
+    up to the first shuffle (cleaning, explodes, partial aggregates) would then
+    run on one core.  Such a table is spread round-robin over the cluster's
+    cores first.  A table of many files or row groups already scans as many
+    tasks and is read as it is, with no extra shuffle.
+    """
+    df = spark.read.parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
