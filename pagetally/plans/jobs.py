@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pagetally.functions import hour_label_from_file
 from pagetally.operators import change, clean, facts, languages, ranking
 from pagetally.plans import sinks, tables
-from pagetally.sources import cleancsv
+from pagetally.sources import cleancsv, dumps, fetch
 
 
 @dataclass(frozen=True)
@@ -65,6 +65,27 @@ def ingest_job(lines: DataFrame, csv_folder: str, words: tuple[str, ...] = clean
     return IngestOutcome(**{k: int(got.get(k) or 0) for k in IngestOutcome.__dataclass_fields__})
 
 
+def fetch_and_ingest(
+    spark: SparkSession, start: str, end: str, base_url: str, landing: str, csv_folder: str
+) -> tuple[DataFrame, IngestOutcome]:
+    """The whole ingest of an hour range: manifest, fetch, read, clean, one CSV set per hour.
+
+    Returns the fetch status of every hour (failed hours are skipped and
+    listed there) and the cleaning counts.  The status is written next to the
+    landing folder before the files are read, so the fetch runs exactly once.
+    """
+    status_folder = f"{landing.rstrip('/')}/_fetch_status"
+    fetch.fetch_dumps(fetch.dump_manifest(spark, start, end, base_url), landing).write.mode("overwrite").parquet(
+        status_folder
+    )
+    status = spark.read.parquet(status_folder)
+    fetched = [r[0] for r in status.where("http_status = 200").select("file_name").collect()]
+    if not fetched:
+        return status, IngestOutcome(0, 0, 0, 0, 0, 0)
+    lines = dumps.read_dump_lines(spark, [f"{landing.rstrip('/')}/{name}" for name in fetched])
+    return status, ingest_job(lines, csv_folder)
+
+
 def quarantine(lines: DataFrame, folder: str, words: tuple[str, ...] = clean.EXCLUDED_WORDS) -> str:
     """Writes every rejected line with its reason to ``folder`` (Parquet, by reason).
 

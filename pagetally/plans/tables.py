@@ -113,11 +113,6 @@ def materialize_result(result: DataFrame, table: str) -> str:
     return table
 
 
-def loaded_hours(facts: DataFrame) -> DataFrame:
-    """The distinct hours of a set of facts."""
-    return facts.select(HOUR).distinct()
-
-
 def hours_present(spark: SparkSession, table: str) -> DataFrame:
     """Hours present in ``table``, from its partition folders when it has them."""
     if not spark.catalog.tableExists(table):

@@ -2,9 +2,6 @@
 
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-# Landed dump lines: the file a line came from and its raw bytes.
-DUMP_LINE_COLUMNS = ("file_name", "line")
-
 # A clean record, one per kept dump line; also the column order of clean CSV files.
 CLEAN_RECORD = StructType(
     [

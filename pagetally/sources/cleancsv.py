@@ -29,8 +29,6 @@ from pagetally.schemas import CLEAN_COLUMNS, CLEAN_CSV_TEXT, CSV_HEADER, CSV_HEA
 # quote, quotes doubled inside quoted fields; an empty field is null.
 CSV_READ_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
-COUNT_COLUMNS = ("View_count", "Bytes_transferred")
-
 # The five fields as text, for parsing one line at a time.
 CLEAN_CSV_TEXT_DDL = ", ".join(f"{c} STRING" for c in CLEAN_COLUMNS)
 

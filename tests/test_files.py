@@ -169,3 +169,20 @@ def test_clean_ignores_other_dumps(spark):
         "file_name string, line binary",
     )
     assert clean.clean_pagecounts(df).count() == 1
+
+
+def test_fetch_and_ingest_an_hour_range(spark, tmp):
+    from pagetally.plans import jobs
+
+    write_gz(f"{tmp}/mirror/2012/2012-01/pagecounts-20120101-000000.gz", b"en A 1 2\nen Special:B 1 1\nen C x 1")
+    write_gz(f"{tmp}/mirror/2012/2012-01/pagecounts-20120101-020000.gz", b"de A 3 4")
+    status, outcome = jobs.fetch_and_ingest(
+        spark, "2012/1/1-0", "2012/1/1-2", f"file://{tmp}/mirror", f"{tmp}/landing", f"{tmp}/clean"
+    )
+    assert sorted((r.Date_time, r.http_status) for r in status.collect()) == [
+        ("2012/01/01-00", 200), ("2012/01/01-01", 404), ("2012/01/01-02", 200)
+    ]
+    assert (outcome.lines, outcome.kept, outcome.excluded, outcome.bad_count) == (4, 2, 1, 1)
+    assert sorted(tuple(r) for r in sinks.read_written_csv(spark, f"{tmp}/clean").collect()) == [
+        ("de", "A", 3, 4, "2012/01/01-02"), ("en", "A", 1, 2, "2012/01/01-00")
+    ]
