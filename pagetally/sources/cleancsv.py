@@ -112,34 +112,29 @@ def bad_csv_rows(rows: DataFrame) -> DataFrame:
 def csv_file_summary(lines: DataFrame) -> DataFrame:
     """Per file: header text, whether it is a known header, data rows, bad rows and hours.
 
-    One pass over the lines: the header and the data rows are aggregated
-    together, partial sums first, so a large file is not gathered in one task.
+    The data rows are counted with fixed-width partial aggregates (hash
+    aggregation, combined before the shuffle); the header lines, one per file,
+    are joined on afterwards, so no string buffer forces a sort-based
+    aggregation over the data.
     """
-    data = with_count_checks(parse_csv_lines(lines)).select(
-        "file_name", F.lit(None).cast("string").alias("header"), "Date_time",
-        F.col("bad_field").isNotNull().alias("bad"), F.lit(1).alias("data"),
-    )
-    headers = lines.where(F.col("line_no") == 1).select(
-        "file_name", F.col("line").alias("header"), F.lit(None).cast("string").alias("Date_time"),
-        F.lit(False).alias("bad"), F.lit(0).alias("data"),
-    )
-    return (
-        headers.unionByName(data)
+    data = (
+        with_count_checks(parse_csv_lines(lines))
         .groupBy("file_name")
         .agg(
-            F.max("header").alias("header"),
-            F.sum("data").cast("long").alias("data_rows"),
-            F.count_if("bad").alias("bad_rows"),
+            F.count(F.lit(1)).alias("data_rows"),
+            F.count_if(F.col("bad_field").isNotNull()).alias("bad_rows"),
             F.count_distinct("Date_time").alias("hours"),
         )
-        .select(
-            "file_name",
-            "header",
-            F.coalesce(F.col("header").isin(CSV_HEADER, CSV_HEADER_OLD), F.lit(False)).alias("header_ok"),
-            "data_rows",
-            "bad_rows",
-            "hours",
-        )
+    )
+    headers = lines.where(F.col("line_no") == 1).select("file_name", F.col("line").alias("header"))
+    zero = F.lit(0).cast("long")
+    return headers.join(data, "file_name", "left").select(
+        "file_name",
+        "header",
+        F.coalesce(F.col("header").isin(CSV_HEADER, CSV_HEADER_OLD), F.lit(False)).alias("header_ok"),
+        F.coalesce("data_rows", zero).alias("data_rows"),
+        F.coalesce("bad_rows", zero).alias("bad_rows"),
+        F.coalesce("hours", zero).alias("hours"),
     )
 
 
