@@ -7,10 +7,12 @@ The folder holds one table per dataset, ``<folder>/<name>.parquet``:
 * ``view_facts``    the fact table of views per language, page and hour
 * ``csv_lines``     clean CSV files of earlier ingest runs, one row per line
 
-Each function takes the session and the folder and returns a lazy DataFrame,
-so the caller decides whether to show, count, write or export it.  Hours and
-limits default to the values the reports are usually run with and can be
-passed explicitly.
+Each function takes the session and the folder.  Reports and checks return a
+lazy DataFrame, so the caller decides whether to show, count, write or export
+it.  Jobs (loads, CSV writes, exports, stored results) run their writes into
+fresh folders and databases under the session's shared folder and return what
+they wrote, read back.  Hours and limits default to the values the reports are
+usually run with and can be passed explicitly.
 """
 
 from __future__ import annotations
