@@ -268,8 +268,8 @@ def write_clean_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Clean records written twice as CSV per hour, read back: the second write replaces the first."""
     out = new_scratch_path(spark, "clean-csv")
     records = clean.clean_pagecounts(_dumps(spark, folder))
-    sinks.write_clean_csv(records, out)
-    sinks.write_clean_csv(records, out)
+    sinks.write_clean_csv(records, out, rebalance=True)
+    sinks.write_clean_csv(records, out, rebalance=True)
     return sinks.read_written_csv(spark, out).select(*CLEAN_COLUMNS)
 
 
