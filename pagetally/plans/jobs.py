@@ -100,9 +100,8 @@ def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(folder).select("file_name", "line", "reason")
 
 
-def _bad_report(rows: DataFrame, folder: str | None) -> tuple[int, int]:
+def _bad_report(bad: DataFrame, folder: str | None) -> tuple[int, int]:
     """Writes bad-count rows to ``folder`` if given and returns (rows, files) counts."""
-    bad = cleancsv.bad_csv_rows(rows)
     if folder is not None:
         bad.write.mode("overwrite").parquet(folder)
         bad = bad.sparkSession.read.parquet(folder)
@@ -121,28 +120,33 @@ def load_job(
 ) -> LoadOutcome:
     """Loads parsed clean-CSV rows and appends their sums to ``database.table``.
 
-    The database and the fact table are created if missing.  Typed rows with
-    valid counts are held in a staging table, summed per language, page and
-    hour, appended partitioned by hour, and the staging table is dropped.
+    The database and the fact table are created if missing.  Typed rows are
+    held in a staging table, summed per language, page and hour, appended
+    partitioned by hour, and the staging table is dropped.  The input is read
+    once: rows with a bad count are counted with ``observe`` while the
+    staging table is written.
 
-    With ``strict=True`` nothing is appended when any row has a bad count;
-    the bad rows (file and line number) are written to ``bad_rows_folder``.
-    Otherwise bad rows are dropped and only counted.
+    With ``strict=True`` every row is staged with its check and nothing is
+    appended when any row has a bad count; the bad rows (file, line number,
+    line and field) are then read back from the staging table and written to
+    ``bad_rows_folder``.  Otherwise bad rows are dropped and only counted.
     """
     tables.ensure_database(spark, database, location)
     target = f"{database}.{table}"
-    if strict:
-        n_bad, n_files = _bad_report(rows, bad_rows_folder)
-        if n_bad:
-            return LoadOutcome(n_bad, n_files, False, target)
     obs = Observation("load")
     checked = cleancsv.with_count_checks(rows).observe(
         obs, F.count_if(F.col("bad_field").isNotNull()).alias("bad_rows")
     )
-    with tables.staging_table(spark, database, cleancsv.typed_rows(checked)) as staged:
+    held = cleancsv.checked_rows(checked) if strict else cleancsv.typed_rows(checked)
+    with tables.staging_table(spark, database, held) as staged:
         n_bad = int(obs.get.get("bad_rows") or 0)
+        if strict and n_bad:
+            bad = spark.table(staged).where(F.col("bad_field").isNotNull())
+            source = [c for c in ("file_name", "line_no", "line") if c in rows.columns]
+            n_bad, n_files = _bad_report(bad.select(*source, "bad_field"), bad_rows_folder)
+            return LoadOutcome(n_bad, n_files, False, target)
         tables.append_facts(facts.sum_page_views(spark.table(staged)), target)
-    return LoadOutcome(n_bad, None, True, target)
+    return LoadOutcome(n_bad, 0 if strict else None, True, target)
 
 
 def staged_rows(spark: SparkSession, rows: DataFrame, database: str, location: str | None = None) -> DataFrame:

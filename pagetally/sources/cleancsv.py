@@ -87,6 +87,26 @@ def typed_rows(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def checked_rows(checked: DataFrame) -> DataFrame:
+    """All rows with their check: counts cast to bigint where valid, the source kept where not.
+
+    ``file_name``, ``line_no`` and ``line`` (those present) are kept for rows
+    with a bad count only and are null elsewhere, so holding every row costs
+    little beyond the typed records themselves.
+    """
+    bad = F.col("bad_field")
+    source = [c for c in ("file_name", "line_no", "line") if c in checked.columns]
+    return checked.select(
+        *[F.when(bad.isNotNull(), F.col(c)).alias(c) for c in source],
+        "Language",
+        "Page",
+        F.when(bad.isNull(), F.col("View_count").cast("long")).alias("View_count"),
+        F.when(bad.isNull(), F.col("Bytes_transferred").cast("long")).alias("Bytes_transferred"),
+        "Date_time",
+        "bad_field",
+    )
+
+
 def load_clean_csv(rows: DataFrame) -> DataFrame:
     """Typed clean records of the parsed rows; rows with a bad count are dropped.
 
