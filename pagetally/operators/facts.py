@@ -126,6 +126,21 @@ def hours_between(spark, start: str, end: str) -> DataFrame:
     return spark.range(1).select(F.explode(seq).alias("hour")).select(hour_label(F.col("hour")).alias("Date_time"))
 
 
+def hour_span(rows: DataFrame) -> DataFrame:
+    """Every hour label from the earliest to the latest ``Date_time`` of ``rows``, both inclusive.
+
+    Hours of the span that ``rows`` lacks are listed too, so the span is the
+    range a reload or a gap check covers.  The bounds come from one global
+    min/max aggregation, partial in every task, so one row per task crosses
+    the network; the output has one row per hour of the span, whatever the
+    size of ``rows``.  Empty when ``rows`` is.
+    """
+    ts = parse_hour(F.col("Date_time"))
+    bounds = rows.agg(F.min(ts).alias("lo"), F.max(ts).alias("hi")).where(F.col("lo").isNotNull())
+    seq = F.sequence(F.col("lo"), F.col("hi"), F.expr("INTERVAL 1 HOUR"))
+    return bounds.select(F.explode(seq).alias("hour")).select(hour_label(F.col("hour")).alias("Date_time"))
+
+
 def missing_fact_hours(spark, facts: DataFrame, start: str, end: str) -> DataFrame:
     """Hours of [start, end] for which the fact table holds no row."""
     present = facts.select("Date_time").distinct()
@@ -167,3 +182,10 @@ SELECT strftime(h, '%Y/%m/%d-%H') AS Date_time
 FROM generate_series(TIMESTAMP '2012-01-01 00:00:00', TIMESTAMP '2012-01-03 23:00:00', INTERVAL 1 HOUR) t(h)
 WHERE strftime(h, '%Y/%m/%d-%H') NOT IN (SELECT DISTINCT Date_time FROM view_facts)
 """
+
+HOUR_SPAN_SQL = """
+WITH b AS (SELECT min(strptime(Date_time, '%Y/%m/%d-%H')) AS lo, max(strptime(Date_time, '%Y/%m/%d-%H')) AS hi
+           FROM view_facts)
+SELECT strftime(h, '%Y/%m/%d-%H') AS Date_time
+FROM (SELECT unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS h FROM b WHERE lo IS NOT NULL)
+"""

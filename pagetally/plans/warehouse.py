@@ -118,6 +118,11 @@ def sort_report(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.sort_report(ranking.top_pages(_facts(spark, folder)))
 
 
+def top_pages_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten most viewed pages per language and day, views summed over the day's hours."""
+    return ranking.top_pages_per_day(_facts(spark, folder))
+
+
 def top_pages_for_hours(
     spark: SparkSession, folder: str, first: str = "2012/01/02-00", last: str = "2012/01/02-23"
 ) -> DataFrame:
@@ -191,6 +196,11 @@ def hour_load_summary(spark: SparkSession, folder: str) -> DataFrame:
     return facts.hour_load_summary(_facts(spark, folder))
 
 
+def hour_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Every hour from the first to the last hour of the fact table, gaps included."""
+    return facts.hour_span(_facts(spark, folder))
+
+
 def missing_fact_hours(spark: SparkSession, folder: str, start: str = "2012/1/1-0", end: str = "2012/1/3-23") -> DataFrame:
     """Hours of the range with no fact row."""
     return facts.missing_fact_hours(spark, _facts(spark, folder), start, end)
@@ -203,6 +213,11 @@ def fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return fetchlog.fetch_outcomes(table(spark, folder, "dump_fetches"))
 
 
+def dump_manifest(spark: SparkSession, folder: str, base_url: str = fetchlog.PUBLIC_DUMPS_BASE_URL) -> DataFrame:
+    """File name and URL of every hour from the first to the last page dump in the fetch log."""
+    return fetchlog.logged_span_manifest(table(spark, folder, "dump_fetches"), base_url)
+
+
 def missing_hours(spark: SparkSession, folder: str, start: str = "2012/1/1-0", end: str = "2012/1/3-23") -> DataFrame:
     """Hours of the range with no successful fetch."""
     return fetchlog.missing_hours(spark, table(spark, folder, "dump_fetches"), start, end)

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetally.functions import hour_label_from_file, is_page_dump
-from pagetally.operators.facts import hours_between
+from pagetally.operators.facts import hour_span, hours_between
+from pagetally.sources.fetch import manifest_of_hours
 
 
 def fetch_outcomes(log: DataFrame) -> DataFrame:
@@ -46,6 +47,21 @@ def missing_hours(spark: SparkSession, log: DataFrame, start: str, end: str) ->
     )
 
 
+# Public location of the hourly page-count dumps, laid out as YYYY/YYYY-MM/<file>.
+PUBLIC_DUMPS_BASE_URL = "https://dumps.wikimedia.org/other/pagecounts-raw"
+
+
+def logged_span_manifest(log: DataFrame, base_url: str = PUBLIC_DUMPS_BASE_URL) -> DataFrame:
+    """The manifest of every hour from the first to the last page dump in the log.
+
+    These are the URLs a fetch over the logged span requests, hours never
+    tried included, so a rerun over the same span can be planned from the
+    log alone.  Files of other names are ignored.
+    """
+    hours = log.where(is_page_dump(F.col("file_name"))).select(hour_label_from_file(F.col("file_name")).alias("Date_time"))
+    return manifest_of_hours(hour_span(hours), base_url)
+
+
 # Reference SQL, over a table or view named dump_fetches.
 FETCH_OUTCOMES_SQL = """
 SELECT file_name, COUNT(DISTINCT fetch_id) AS attempts,
@@ -69,3 +85,17 @@ SELECT h.Date_time, CAST(coalesce(f.attempts, 0) AS BIGINT) AS attempts
 FROM h LEFT JOIN f ON h.Date_time = f.Date_time
 WHERE NOT coalesce(f.fetched, false)
 """
+
+LOGGED_SPAN_MANIFEST_SQL = """
+WITH f AS (
+  SELECT strptime(regexp_replace(file_name, '^pagecounts-([0-9]{4})([0-9]{2})([0-9]{2})-([0-9]{2})[0-9]{4}(\\.gz)?$', '\\1\\2\\3\\4'),
+                  '%Y%m%d%H') AS t
+  FROM dump_fetches
+  WHERE regexp_matches(file_name, '^pagecounts-([0-9]{4})([0-9]{2})([0-9]{2})-([0-9]{2})[0-9]{4}(\\.gz)?$')),
+b AS (SELECT min(t) AS lo, max(t) AS hi FROM f),
+h AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS t FROM b WHERE lo IS NOT NULL)
+SELECT strftime(t, '%Y/%m/%d-%H') AS Date_time,
+       strftime(t, 'pagecounts-%Y%m%d-%H0000.gz') AS file_name,
+       '""" + PUBLIC_DUMPS_BASE_URL + """' || strftime(t, '/%Y/%Y-%m/pagecounts-%Y%m%d-%H0000.gz') AS url
+FROM h
+"""

@@ -186,3 +186,22 @@ def test_fetch_and_ingest_an_hour_range(spark, tmp):
     assert sorted(tuple(r) for r in sinks.read_written_csv(spark, f"{tmp}/clean").collect()) == [
         ("de", "A", 3, 4, "2012/01/01-02"), ("en", "A", 1, 2, "2012/01/01-00")
     ]
+
+
+def test_manifest_of_the_logged_span(spark):
+    from pagetally.sources import fetchlog
+
+    log = spark.createDataFrame(
+        [
+            (1, "pagecounts-20120101-230000.gz", 200),
+            (2, "pagecounts-20120102-010005.gz", 404),
+            (3, "projectcounts-20120103-000000", 200),
+            (4, "pagecounts-20120101-230000.gz", 200),
+        ],
+        "fetch_id long, file_name string, http_status int",
+    )
+    rows = fetchlog.logged_span_manifest(log, "https://example.org/dumps/").orderBy("Date_time").collect()
+    assert [r.Date_time for r in rows] == ["2012/01/01-23", "2012/01/02-00", "2012/01/02-01"]
+    assert rows[1].file_name == "pagecounts-20120102-000000.gz"
+    assert rows[1].url == "https://example.org/dumps/2012/2012-01/pagecounts-20120102-000000.gz"
+    assert fetchlog.logged_span_manifest(log.where("fetch_id = 3"), "b").count() == 0

@@ -106,3 +106,31 @@ def test_missing_fact_hours(spark):
     got = [r.Date_time for r in facts.missing_fact_hours(spark, df, "2012/1/1-0", "2012/1/1-3").collect()]
     assert sorted(got) == ["2012/01/01-02", "2012/01/01-03"]
     assert facts.missing_fact_hours(spark, df, "2012/1/2-0", "2012/1/1-0").count() == 0
+
+
+def test_hour_span_lists_gaps_and_is_empty_for_no_rows(spark):
+    got = [r.Date_time for r in facts.hour_span(fact_df(spark)).collect()]
+    assert len(got) == 25 and len(set(got)) == 25
+    assert min(got) == H0 and max(got) == H3 and "2012/01/01-12" in got
+    assert facts.hour_span(fact_df(spark, [])).count() == 0
+    unpadded = fact_df(spark, [("en", "A", 1, "2012/1/1-9"), ("en", "A", 1, "2012/1/1-10")])
+    assert sorted(r.Date_time for r in facts.hour_span(unpadded).collect()) == ["2012/01/01-09", "2012/01/01-10"]
+
+
+def test_top_pages_per_day_matches_brute_force(spark):
+    got = {(r.Language, r.Day, r.rank): (r.Page, r.Total_views) for r in ranking.top_pages_per_day(fact_df(spark), 3).collect()}
+    want = {}
+    sums = {}
+    for lang, page, views, hour in set(ROWS):
+        key = (lang, hour[:10], page)
+        sums[key] = sums.get(key, 0) + views
+    for (lang, day, page), views in sums.items():
+        want.setdefault((lang, day), []).append((-views, page))
+    expected = {}
+    for (lang, day), pages in want.items():
+        for i, (neg, page) in enumerate(sorted(pages)[:3], start=1):
+            expected[(lang, day, i)] = (page, -neg)
+    assert got == expected
+    assert got[("en", "2012/01/01", 1)] == ("E", 100)
+    assert got[("en", "2012/01/01", 2)] == ("A", 24)
+    assert got[("en", "2012/01/02", 1)] == ("A", 30)
