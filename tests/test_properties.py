@@ -35,6 +35,8 @@ def reports(df):
         change.top_movers_every_hour(df, 3),
         languages.language_totals(df),
         facts.language_hour_totals(df),
+        ranking.top_pages_per_day(df, 2),
+        facts.hour_span(df),
     ]
 
 
@@ -73,3 +75,22 @@ def test_movers_every_hour_equals_brute_force(spark, rows):
         want += [(h, i + 1, page, lang, c) for i, (h, page, lang, c) in enumerate(ranked)]
     got = [tuple(r) for r in change.top_movers_every_hour(spark.createDataFrame(rows, SCHEMA), 3).collect()]
     assert sorted(got) == sorted(want)
+
+
+@SETTINGS
+@given(rows=fact_rows)
+def test_top_pages_per_day_equals_brute_force(spark, rows):
+    """Distinct rows summed per language, page and day, ranked per language and day, in plain Python."""
+    sums = Counter()
+    for lang, page, views, hour in set(rows):
+        sums[(lang, hour[:10], page)] += views
+    groups = {}
+    for (lang, day, page), views in sums.items():
+        groups.setdefault((lang, day), []).append((-views, page))
+    want = [
+        (lang, page, day, -neg, i)
+        for (lang, day), pages in groups.items()
+        for i, (neg, page) in enumerate(sorted(pages)[:2], start=1)
+    ]
+    got = [tuple(r) for r in ranking.top_pages_per_day(spark.createDataFrame(rows, SCHEMA), 2).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
