@@ -6,6 +6,7 @@ from pagetally.functions.hours import (
     is_page_dump,
     next_hour_label,
     parse_hour,
+    try_parse_hour,
 )
 from pagetally.functions.text import (
     EXCLUDED_WORDS,
@@ -26,4 +27,5 @@ __all__ = [
     "next_hour_label",
     "parse_hour",
     "tokens",
+    "try_parse_hour",
 ]

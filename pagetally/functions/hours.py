@@ -25,16 +25,38 @@ def hour_label_from_file(file_name: Column) -> Column:
     return F.regexp_replace(file_name, PAGE_DUMP_NAME, "$1/$2/$3-$4")
 
 
+# An hour label with optional zero padding: year/month/day-hour.
+HOUR_LABEL_PARTS = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})-([0-9]{1,2})$"
+
+
 def parse_hour(text: Column) -> Column:
-    """Parse ``year/month/day-hour`` to TIMESTAMP_NTZ; zero padding is optional."""
+    """Parse ``year/month/day-hour`` to TIMESTAMP_NTZ; zero padding is optional.
+
+    Invalid text fails the query, which is what a range given by a caller
+    needs.  Labels read from tables go through :func:`try_parse_hour`.
+    """
     return F.to_timestamp_ntz(text, F.lit("yyyy/M/d-H"))
 
 
+def try_parse_hour(text: Column) -> Column:
+    """Like :func:`parse_hour`, but null for text that is no hour, such as ``2012/13/01-00``.
+
+    A malformed label in a table then falls out of hour arithmetic instead of
+    failing the whole job.
+    """
+    parts = [F.regexp_extract(text, HOUR_LABEL_PARTS, i).try_cast("int") for i in range(1, 5)]
+    return F.try_make_timestamp_ntz(*parts, F.lit(0), F.lit(0))
+
+
 def hour_label(ts: Column) -> Column:
-    """Zero-padded label of a TIMESTAMP_NTZ hour."""
-    return F.format_string("%04d/%02d/%02d-%02d", F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts))
+    """Zero-padded label of a TIMESTAMP_NTZ hour; null for a null hour."""
+    label = F.format_string("%04d/%02d/%02d-%02d", F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts))
+    return F.when(ts.isNotNull(), label)
 
 
 def next_hour_label(label: Column) -> Column:
-    """Label of the clock hour after ``label``: ``2012/01/01-23`` -> ``2012/01/02-00``."""
-    return hour_label(F.timestamp_add("HOUR", F.lit(1), parse_hour(label)))
+    """Label of the clock hour after ``label``: ``2012/01/01-23`` -> ``2012/01/02-00``.
+
+    Null when ``label`` is no valid hour.
+    """
+    return hour_label(F.timestamp_add("HOUR", F.lit(1), try_parse_hour(label)))

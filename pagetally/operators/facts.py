@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetally.functions import hour_label, parse_hour
+from pagetally.functions import hour_label, parse_hour, try_parse_hour
 from pagetally.schemas import FACT_COLUMNS
 
 
@@ -133,9 +133,10 @@ def hour_span(rows: DataFrame) -> DataFrame:
     range a reload or a gap check covers.  The bounds come from one global
     min/max aggregation, partial in every task, so one row per task crosses
     the network; the output has one row per hour of the span, whatever the
-    size of ``rows``.  Empty when ``rows`` is.
+    size of ``rows``.  Labels that are no valid hour are ignored; empty when
+    ``rows`` holds no valid label.
     """
-    ts = parse_hour(F.col("Date_time"))
+    ts = try_parse_hour(F.col("Date_time"))
     bounds = rows.agg(F.min(ts).alias("lo"), F.max(ts).alias("hi")).where(F.col("lo").isNotNull())
     seq = F.sequence(F.col("lo"), F.col("hi"), F.expr("INTERVAL 1 HOUR"))
     return bounds.select(F.explode(seq).alias("hour")).select(hour_label(F.col("hour")).alias("Date_time"))

@@ -134,3 +134,15 @@ def test_top_pages_per_day_matches_brute_force(spark):
     assert got[("en", "2012/01/01", 1)] == ("E", 100)
     assert got[("en", "2012/01/01", 2)] == ("A", 24)
     assert got[("en", "2012/01/02", 1)] == ("A", 30)
+
+
+def test_malformed_hour_labels_fail_no_report(spark):
+    # Made-up labels that are no valid hour, beside two valid ones.
+    rows = ROWS[:3] + [("en", "A", 4, "2012/13/01-00"), ("en", "A", 6, "garbage"), ("en", "A", 8, H1)]
+    df = fact_df(spark, rows)
+    span = [r.Date_time for r in facts.hour_span(df).collect()]
+    assert sorted(span) == [H0, H1]
+    days = {(r.Day, r.Page): r.Total_views for r in ranking.top_pages_per_day(df).collect()}
+    assert days[("2012/01/01", "A")] == 13 and days[(None, "A")] == 10
+    movers = [tuple(r) for r in change.top_movers_every_hour(df).collect()]
+    assert movers == [(H1, 1, "A", "en", 3)]
