@@ -5,6 +5,7 @@ from pagetally.functions.hours import (
     hour_label_from_file,
     is_page_dump,
     next_hour_label,
+    padded_hour,
     parse_hour,
     try_parse_hour,
 )
@@ -25,6 +26,7 @@ __all__ = [
     "is_page_dump",
     "language_of",
     "next_hour_label",
+    "padded_hour",
     "parse_hour",
     "tokens",
     "try_parse_hour",

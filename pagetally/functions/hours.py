@@ -8,6 +8,8 @@ pass a zone-free value through the session time zone.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +31,15 @@ def hour_label_from_file(file_name: Column) -> Column:
 HOUR_LABEL_PARTS = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})-([0-9]{1,2})$"
 
 
+def padded_hour(label: str) -> str:
+    """A caller's hour bound as a zero-padded label: ``2012/1/2-3`` -> ``2012/01/02-03``.
+
+    Bounds compared with table labels as text must be padded; an invalid
+    bound raises ``ValueError``.
+    """
+    return datetime.strptime(label.strip(), "%Y/%m/%d-%H").strftime("%Y/%m/%d-%H")
+
+
 def parse_hour(text: Column) -> Column:
     """Parse ``year/month/day-hour`` to TIMESTAMP_NTZ; zero padding is optional.
 

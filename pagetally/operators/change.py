@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagetally.functions import next_hour_label
+from pagetally.functions import next_hour_label, padded_hour
 from pagetally.schemas import CHANGE_COLUMNS
 
 TOP_MOVERS_N = 100
@@ -26,7 +26,7 @@ def hourly_change(
 ) -> DataFrame:
     """Change = after total minus before total, per page seen in both hours.
 
-    ``absolute=True`` gives the size of the change.  ``missing='zero'`` also
+    Hours may omit zero padding.  ``absolute=True`` gives the size of the change.  ``missing='zero'`` also
     keeps pages seen in one hour only, counting the other side as zero views.
 
     Only the two hours are read (partition filters on the fact table).  One
@@ -37,6 +37,7 @@ def hourly_change(
     """
     if missing not in ("skip", "zero"):
         raise ValueError("missing must be 'skip' or 'zero'")
+    before, after = padded_hour(before), padded_hour(after)
     rows = facts.where(F.col("Date_time").isin(before, after) & F.col("Language").isNotNull())
     hour = F.col("Date_time")
     grouped = rows.groupBy("Language", "Page").agg(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetally.functions import hour_label, parse_hour, try_parse_hour
+from pagetally.functions import hour_label, padded_hour, parse_hour, try_parse_hour
 from pagetally.schemas import FACT_COLUMNS
 
 
@@ -41,15 +41,17 @@ def distinct_facts(facts: DataFrame) -> DataFrame:
 
 
 def in_hours(facts: DataFrame, first: str | None = None, last: str | None = None) -> DataFrame:
-    """Rows whose zero-padded hour label lies in [first, last]; either bound may be open.
+    """Rows whose hour label lies in [first, last]; either bound may be open.
 
-    On a table partitioned by ``Date_time`` this prunes partitions.
+    Bounds may omit zero padding; they are padded first, so the comparison
+    with the table's labels is a plain text range that prunes the partitions
+    of a table partitioned by ``Date_time``.
     """
     cond = F.lit(True)
     if first is not None:
-        cond = cond & (F.col("Date_time") >= first)
+        cond = cond & (F.col("Date_time") >= padded_hour(first))
     if last is not None:
-        cond = cond & (F.col("Date_time") <= last)
+        cond = cond & (F.col("Date_time") <= padded_hour(last))
     return facts.where(cond)
 
 

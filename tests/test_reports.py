@@ -146,3 +146,12 @@ def test_malformed_hour_labels_fail_no_report(spark):
     assert days[("2012/01/01", "A")] == 13 and days[(None, "A")] == 10
     movers = [tuple(r) for r in change.top_movers_every_hour(df).collect()]
     assert movers == [(H1, 1, "A", "en", 3)]
+
+
+def test_unpadded_hour_bounds_select_the_same_hours(spark):
+    df = fact_df(spark)
+    padded = sorted(map(tuple, ranking.top_pages(df, first="2012/01/01-01", last="2012/01/02-00").collect()))
+    unpadded = sorted(map(tuple, ranking.top_pages(df, first="2012/1/1-1", last="2012/1/2-0").collect()))
+    assert padded == unpadded and {r[2] for r in padded} == {H1, H2, H3}
+    signed = {(r.Language, r.Page): r.Change for r in change.hourly_change(df, "2012/1/1-0", "2012/1/1-1").collect()}
+    assert signed == {("en", "A"): 4, ("en", "B"): -4, ("de", "A"): 0}
