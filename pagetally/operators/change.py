@@ -8,10 +8,13 @@ language are left out of the comparison.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetally.functions import next_hour_label, padded_hour
+from pagetally.operators.facts import in_hours
 from pagetally.schemas import CHANGE_COLUMNS
 
 TOP_MOVERS_N = 100
@@ -72,9 +75,22 @@ def top_movers(facts: DataFrame, before: str, after: str, n: int = TOP_MOVERS_N)
     return hourly_change(facts, before, after).orderBy(*movers_order()).limit(n).select(*CHANGE_COLUMNS)
 
 
-def top_movers_every_hour(facts: DataFrame, n: int = TOP_MOVERS_N) -> DataFrame:
+def _hour_before(label: str) -> str:
+    """``2012/1/2-0`` -> ``2012/01/01-23``."""
+    return (datetime.strptime(padded_hour(label), "%Y/%m/%d-%H") - timedelta(hours=1)).strftime("%Y/%m/%d-%H")
+
+
+def top_movers_every_hour(
+    facts: DataFrame, n: int = TOP_MOVERS_N, first: str | None = None, last: str | None = None
+) -> DataFrame:
     """For every hour with data in the hour before it, the ``n`` pages that rose most.
 
+    With ``first`` and ``last``, only the hours of [first, last] are
+    reported, and only the rows of the hour before ``first`` through ``last``
+    are read (partition filters on the fact table): the hour before ``first``
+    then finds no partner as an "after" hour, nor does the hour after
+    ``last`` as a "before" hour, so no other hour is reported.
+
     Each fact row stands for its page twice: as an "after" total of its own
     hour and as a "before" total of the next clock hour.  One aggregation per
     (Language, Page, hour) then gathers the distinct totals of both sides, so
@@ -84,6 +100,8 @@ def top_movers_every_hour(facts: DataFrame, n: int = TOP_MOVERS_N) -> DataFrame:
     data pairs nothing rather than the wrong hours.  The per-hour ranking is
     trimmed to ``n`` in every task before its shuffle.
     """
+    if first is not None or last is not None:
+        facts = in_hours(facts, _hour_before(first) if first is not None else None, last)
     rows = facts.where(F.col("Language").isNotNull() & F.col("Page").isNotNull() & F.col("Date_time").isNotNull())
     sides = rows.select(
         "Language",
@@ -151,3 +169,8 @@ SELECT Date_time, rank, Page, Language, Change FROM (
   FROM p)
 WHERE rank <= 100
 """
+
+TOP_MOVERS_FOR_HOURS_SQL = f"""
+SELECT Date_time, rank, Page, Language, Change FROM ({TOP_MOVERS_EVERY_HOUR_SQL})
+WHERE Date_time BETWEEN '2012/01/02-00' AND '2012/01/02-23'
+"""

@@ -159,6 +159,13 @@ def top_movers_every_hour(spark: SparkSession, folder: str) -> DataFrame:
     return change.top_movers_every_hour(_facts(spark, folder))
 
 
+def top_movers_for_hours(
+    spark: SparkSession, folder: str, first: str = "2012/01/02-00", last: str = "2012/01/02-23"
+) -> DataFrame:
+    """For every hour of [first, last], the 100 pages that rose most since the hour before."""
+    return change.top_movers_every_hour(_facts(spark, folder), first=first, last=last)
+
+
 def language_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Views per language over all hours."""
     return languages.language_totals(_facts(spark, folder))

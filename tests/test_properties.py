@@ -5,6 +5,7 @@ from collections import Counter
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from pagetally.functions import padded_hour
 from pagetally.operators import change, facts, languages, ranking
 
 SCHEMA = "Language string, Page string, Total_views bigint, Date_time string"
@@ -94,3 +95,14 @@ def test_top_pages_per_day_equals_brute_force(spark, rows):
     ]
     got = [tuple(r) for r in ranking.top_pages_per_day(spark.createDataFrame(rows, SCHEMA), 2).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+@SETTINGS
+@given(rows=fact_rows, bounds=st.sampled_from([("2012/1/1-23", "2012/1/2-0"), ("2012/01/01-22", "2012/01/01-23"), ("2012/1/2-1", "2012/1/2-2")]))
+def test_movers_for_hours_equal_every_hour_in_the_range(spark, rows, bounds):
+    df = spark.createDataFrame(rows, SCHEMA)
+    first, last = bounds
+    lo, hi = padded_hour(first), padded_hour(last)
+    every = [tuple(r) for r in change.top_movers_every_hour(df, 3).collect() if lo <= r.Date_time <= hi]
+    ranged = [tuple(r) for r in change.top_movers_every_hour(df, 3, first=first, last=last).collect()]
+    assert sorted(ranged) == sorted(every)
