@@ -47,12 +47,25 @@ def staging_table(spark: SparkSession, database: str, rows: DataFrame, label: st
         spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
 
 
+def by_hour(facts: DataFrame) -> DataFrame:
+    """Fact rows gathered by hour ahead of a write partitioned by hour.
+
+    Facts come out of aggregations keyed by page as well as hour, so every
+    task holds rows of every hour and would write one file per hour: tasks
+    times hours small files.  A rebalance by hour brings each hour's rows
+    together; adaptive execution splits a large hour over several tasks and
+    packs small hours into one, so each hour gets a few files of similar size
+    and a hot hour does not become one huge task.
+    """
+    return facts.select(*FACT_COLUMNS).hint("rebalance", HOUR)
+
+
 def append_facts(facts: DataFrame, table: str) -> None:
     """Appends fact rows to ``table``, creating it partitioned by hour on first use.
 
     Nothing is merged: a key already present gets a second row.
     """
-    facts.select(*FACT_COLUMNS).write.mode("append").partitionBy(HOUR).format("parquet").saveAsTable(table)
+    by_hour(facts).write.mode("append").partitionBy(HOUR).format("parquet").saveAsTable(table)
 
 
 def replace_hours(spark: SparkSession, facts: DataFrame, table: str) -> None:
@@ -69,7 +82,7 @@ def replace_hours(spark: SparkSession, facts: DataFrame, table: str) -> None:
     before = spark.conf.get(key, "static")
     spark.conf.set(key, "dynamic")
     try:
-        facts.select(*FACT_COLUMNS).write.insertInto(table, overwrite=True)
+        by_hour(facts).write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set(key, before)
 
@@ -95,7 +108,7 @@ def compact_table(spark: SparkSession, table: str) -> str:
     fresh, old = f"{table}__compact_{suffix}", f"{table}__old_{suffix}"
     folder = f"{table_location(spark, table)}__compact_{suffix}"
     (
-        spark.table(table).select(*FACT_COLUMNS).distinct()
+        by_hour(spark.table(table).select(*FACT_COLUMNS).distinct())
         .write.partitionBy(HOUR).format("parquet").option("path", folder).saveAsTable(fresh)
     )
     spark.sql(f"ALTER TABLE {_quote(table)} RENAME TO {_quote(old)}")

@@ -148,3 +148,21 @@ def test_dump_to_top_pages(spark, tmp):
         ("en", "A", "2012/01/01-00", "3", "1"),
         ("en", "B", "2012/01/01-00", "2", "2"),
     ]
+
+
+def test_fact_writes_gather_each_hour_into_few_files(spark, tmp):
+    db = new_db(spark, tmp)
+    hours = [f"2012/01/01-{h:02d}" for h in range(3)]
+    rows = [("en", f"P{i}", i, hours[i % 3]) for i in range(300)]
+    facts = spark.createDataFrame(rows, FACT).repartition(8)
+    tables.append_facts(facts, f"{db}.f")
+    tables.replace_hours(spark, facts, f"{db}.f")
+    location = tables.table_location(spark, f"{db}.f").removeprefix("file:")
+    per_hour = {}
+    for folder, _, files in os.walk(location):
+        n = sum(1 for f in files if f.endswith(".parquet"))
+        if n:
+            per_hour[os.path.basename(folder)] = n
+    assert len(per_hour) == 3
+    assert all(n == 1 for n in per_hour.values()), per_hour
+    assert spark.table(f"{db}.f").count() == 300
