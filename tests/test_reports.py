@@ -155,3 +155,14 @@ def test_unpadded_hour_bounds_select_the_same_hours(spark):
     assert padded == unpadded and {r[2] for r in padded} == {H1, H2, H3}
     signed = {(r.Language, r.Page): r.Change for r in change.hourly_change(df, "2012/1/1-0", "2012/1/1-1").collect()}
     assert signed == {("en", "A"): 4, ("en", "B"): -4, ("de", "A"): 0}
+
+
+def test_movers_for_hours_read_only_the_range_and_the_hour_before(spark, tmp):
+    fact_df(spark).write.partitionBy("Date_time").parquet(f"{tmp}/facts")
+    table = spark.read.parquet(f"{tmp}/facts")
+    ranged = change.top_movers_every_hour(table, first="2012/1/1-1", last="2012/1/1-23")
+    plan = ranged._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan
+    assert "2012/01/01-00" in plan and "2012/01/01-23" in plan
+    got = sorted(tuple(r) for r in ranged.collect())
+    assert got == [(H1, 1, "A", "en", 4), (H1, 2, "A", "de", 0), (H1, 3, "B", "en", -4)]
