@@ -29,8 +29,9 @@ def hourly_change(
 ) -> DataFrame:
     """Change = after total minus before total, per page seen in both hours.
 
-    Hours may omit zero padding.  ``absolute=True`` gives the size of the change.  ``missing='zero'`` also
-    keeps pages seen in one hour only, counting the other side as zero views.
+    Hours may omit zero padding.  ``absolute=True`` gives the size of the
+    change.  ``missing='zero'`` also keeps pages seen in one hour only,
+    counting the other side as zero views.
 
     Only the two hours are read (partition filters on the fact table).  One
     aggregation per (Language, Page) gathers the distinct totals of each
