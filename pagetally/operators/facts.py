@@ -72,16 +72,20 @@ def reload_conflicts(facts: DataFrame) -> DataFrame:
 def hour_load_summary(facts: DataFrame) -> DataFrame:
     """Per hour: rows, distinct rows, pages, reload conflicts, and views over distinct rows.
 
-    Computed in stages of ever coarser keys, each partial-aggregated before its
-    shuffle, instead of several distinct counts over the raw rows.
+    One aggregation per hour, language and page counts its rows and gathers
+    its distinct totals; the set is built map-side, so identical reloads
+    collapse before the only shuffle of the fact rows, and it holds just the
+    page-hour's few totals.  The per-hour step then shuffles partial sums.
     """
-    per_total = facts.groupBy("Date_time", "Language", "Page", "Total_views").agg(
-        F.count(F.lit(1)).alias("copies")
-    )
-    per_page = per_total.groupBy("Date_time", "Language", "Page").agg(
-        F.sum("copies").alias("rows"),
-        F.count(F.lit(1)).alias("totals"),
-        F.sum("Total_views").alias("views"),
+    per_page = (
+        facts.groupBy("Date_time", "Language", "Page")
+        .agg(F.count(F.lit(1)).alias("rows"), F.collect_set("Total_views").alias("set"))
+        .select(
+            "Date_time",
+            "rows",
+            F.size("set").alias("totals"),
+            F.aggregate("set", F.lit(0).cast("long"), lambda acc, t: acc + t).alias("views"),
+        )
     )
     return (
         per_page.groupBy("Date_time")
