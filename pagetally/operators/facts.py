@@ -112,10 +112,19 @@ def language_hour_totals(facts: DataFrame) -> DataFrame:
     """Views and distinct pages per language and hour, over distinct fact rows.
 
     Within one page-hour the distinct rows are exactly its distinct totals, so
-    a distinct sum per page-hour replaces a separate distinct over the table:
-    two shuffles instead of three.
+    one aggregation per page-hour gathers them in a map-side set and adds them
+    up: the fact rows cross the network once, and the per-hour step shuffles
+    only partial sums.
     """
-    per_page = facts.groupBy("Language", "Date_time", "Page").agg(F.sum_distinct("Total_views").alias("views"))
+    per_page = (
+        facts.groupBy("Language", "Date_time", "Page")
+        .agg(F.collect_set("Total_views").alias("set"))
+        .select(
+            "Language",
+            "Date_time",
+            F.aggregate("set", F.lit(0).cast("long"), lambda acc, t: acc + t).alias("views"),
+        )
+    )
     return per_page.groupBy("Language", "Date_time").agg(
         F.sum("views").alias("views"), F.count(F.lit(1)).alias("pages")
     )
