@@ -92,7 +92,7 @@ class TextEncoder:
         return [parts[_text(stem)] + parts[piece[len(stem):]] for piece, stem in zip(new, stems)]
 
     def _part(self, text: str) -> bytes | None:
-        return self.known.get(text[1:] if text[:1] == " " else START + text)
+        return self.known.get(text[1:] if text[:1] == " " and text[1:2] != START else START + text)
 
 
 def _text(piece: str) -> str:
