@@ -15,7 +15,6 @@ WHITESPACE_CLASS = (
     r"\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 )
-TOKEN_PATTERN = f"[^{WHITESPACE_CLASS}]+"
 SEPARATOR_PATTERN = f"[{WHITESPACE_CLASS}]+"
 
 # The same characters as a plain string, for trimming both ends of a line.

@@ -58,7 +58,9 @@ def in_hours(facts: DataFrame, first: str | None = None, last: str | None = None
 def reload_conflicts(facts: DataFrame) -> DataFrame:
     """Page-hours with two or more different totals, which reports count more than once."""
     return (
-        facts.groupBy("Language", "Page", "Date_time")
+        # Gathered by page-hour once; the distinct count then needs no second shuffle.
+        facts.repartition("Language", "Page", "Date_time")
+        .groupBy("Language", "Page", "Date_time")
         .agg(
             F.count_distinct("Total_views").alias("n_totals"),
             F.count(F.lit(1)).alias("n_rows"),
@@ -69,24 +71,27 @@ def reload_conflicts(facts: DataFrame) -> DataFrame:
     )
 
 
+def per_page_hour(facts: DataFrame) -> DataFrame:
+    """Per page and hour: its ``rows``, its distinct ``totals`` and the sum of these as ``views``.
+
+    Both aggregations run where the page-hour's rows were gathered, so the fact
+    rows are shuffled once.
+    """
+    keys = ["Language", "Page", "Date_time"]
+    distinct = facts.repartition(*keys).groupBy(*keys, "Total_views").agg(F.count(F.lit(1)).alias("copies"))
+    return distinct.groupBy(*keys).agg(
+        F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("totals"), F.sum("Total_views").alias("views")
+    )
+
+
 def hour_load_summary(facts: DataFrame) -> DataFrame:
     """Per hour: rows, distinct rows, pages, reload conflicts, and views over distinct rows.
 
-    One aggregation per hour, language and page counts its rows and gathers
-    its distinct totals; the set is built map-side, so identical reloads
-    collapse before the only shuffle of the fact rows, and it holds just the
-    page-hour's few totals.  The per-hour step then shuffles partial sums.
+    The fact rows are gathered by page-hour once.  There, copies of a row are
+    counted first and then the page-hour's distinct totals, both by hash.  The
+    per-hour step shuffles partial sums.
     """
-    per_page = (
-        facts.groupBy("Date_time", "Language", "Page")
-        .agg(F.count(F.lit(1)).alias("rows"), F.collect_set("Total_views").alias("set"))
-        .select(
-            "Date_time",
-            "rows",
-            F.size("set").alias("totals"),
-            F.aggregate("set", F.lit(0).cast("long"), lambda acc, t: acc + t).alias("views"),
-        )
-    )
+    per_page = per_page_hour(facts)
     return (
         per_page.groupBy("Date_time")
         .agg(
@@ -111,21 +116,10 @@ def hour_load_summary(facts: DataFrame) -> DataFrame:
 def language_hour_totals(facts: DataFrame) -> DataFrame:
     """Views and distinct pages per language and hour, over distinct fact rows.
 
-    Within one page-hour the distinct rows are exactly its distinct totals, so
-    one aggregation per page-hour gathers them in a map-side set and adds them
-    up: the fact rows cross the network once, and the per-hour step shuffles
-    only partial sums.
+    The fact rows cross the network once; the per-hour step shuffles only
+    partial sums.
     """
-    per_page = (
-        facts.groupBy("Language", "Date_time", "Page")
-        .agg(F.collect_set("Total_views").alias("set"))
-        .select(
-            "Language",
-            "Date_time",
-            F.aggregate("set", F.lit(0).cast("long"), lambda acc, t: acc + t).alias("views"),
-        )
-    )
-    return per_page.groupBy("Language", "Date_time").agg(
+    return per_page_hour(facts).groupBy("Language", "Date_time").agg(
         F.sum("views").alias("views"), F.count(F.lit(1)).alias("pages")
     )
 
@@ -159,7 +153,7 @@ def hour_span(rows: DataFrame) -> DataFrame:
 
 def missing_fact_hours(spark, facts: DataFrame, start: str, end: str) -> DataFrame:
     """Hours of [start, end] for which the fact table holds no row."""
-    present = facts.select("Date_time").distinct()
+    present = in_hours(facts, start, end).select("Date_time").distinct()
     return hours_between(spark, start, end).join(present, "Date_time", "left_anti")
 
 

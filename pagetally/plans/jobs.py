@@ -9,6 +9,7 @@ of what was dropped costs no second pass over the input.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,11 @@ from pyspark.sql import functions as F
 from pagetally.functions import hour_label_from_file
 from pagetally.operators import change, clean, facts, languages, ranking
 from pagetally.plans import sinks, tables
+from pagetally.session import setting
 from pagetally.sources import cleancsv, dumps, fetch
 
+EMPTY_RELATION_RULE = "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+
 
 @dataclass(frozen=True)
 class IngestOutcome:
@@ -45,23 +49,34 @@ class LoadOutcome:
 
 
 def ingest_job(lines: DataFrame, csv_folder: str, words: tuple[str, ...] = clean.EXCLUDED_WORDS) -> IngestOutcome:
-    """Cleans dump lines and writes one CSV file set per hour under ``csv_folder``.
+    """Cleans dump lines and writes one CSV file per hour under ``csv_folder``.
 
-    Rerunning replaces the hours written and keeps the others.  The counts of
-    lines dropped by each check (bad counts included) are observed while the
+    Rerunning replaces the hours read and keeps the others; an hour whose dumps
+    keep no line gets a file with just the header.  The counts of lines dropped
+    by each check (bad counts included) and the hours are observed while the
     files are written.
     """
     obs = Observation("ingest")
+    hour = hour_label_from_file(F.col("file_name"))
     reason = F.col("reason")
     classified = clean.classify_lines(lines, words).observe(
         obs,
         F.count(F.lit(1)).alias("lines"),
         F.count_if(reason.isNull()).alias("kept"),
         *[F.count_if(reason == r).alias(r) for r in clean.REASONS],
+        F.collect_set(hour).alias("hours"),
+        F.collect_set(F.when(reason.isNull(), hour)).alias("kept_hours"),
     )
     records = clean.clean_pagecounts_of(classified)
-    sinks.write_clean_csv(records, csv_folder)
+    # If no row is kept, adaptive execution would cut the observed step out of the plan.
+    with setting(lines.sparkSession, "spark.sql.adaptive.optimizer.excludedRules", EMPTY_RELATION_RULE):
+        sinks.write_clean_csv(records, csv_folder)
     got = obs.get
+    named = [(unquote(file).rsplit("/", 1)[-1],) for file in lines.inputFiles()]
+    landed = clean.page_dumps(lines.sparkSession.createDataFrame(named, "file_name string")).select(hour).distinct()
+    read = {r[0] for r in landed.collect()} | set(got.get("hours") or [])
+    for emptied in sorted(read - set(got.get("kept_hours") or [])):
+        sinks.write_empty_hour(lines.sparkSession, csv_folder, emptied)
     return IngestOutcome(**{k: int(got.get(k) or 0) for k in IngestOutcome.__dataclass_fields__})
 
 
@@ -127,8 +142,8 @@ def load_job(
     staging table is written.
 
     With ``strict=True`` every row is staged with its check and nothing is
-    appended when any row has a bad count; the bad rows (file, line number,
-    line and field) are then read back from the staging table and written to
+    appended when any row has a bad count; the bad rows (file, line number and
+    line where known, the text of all fields and the bad field) are then read back from the staging table and written to
     ``bad_rows_folder``.  Otherwise bad rows are dropped and only counted.
     """
     tables.ensure_database(spark, database, location)
@@ -143,7 +158,7 @@ def load_job(
         if strict and n_bad:
             bad = spark.table(staged).where(F.col("bad_field").isNotNull())
             source = [c for c in ("file_name", "line_no", "line") if c in rows.columns]
-            n_bad, n_files = _bad_report(bad.select(*source, "bad_field"), bad_rows_folder)
+            n_bad, n_files = _bad_report(bad.select(*source, "fields.*", "bad_field"), bad_rows_folder)
             return LoadOutcome(n_bad, n_files, False, target)
         tables.append_facts(facts.sum_page_views(spark.table(staged)), target)
     return LoadOutcome(n_bad, 0 if strict else None, True, target)
@@ -212,16 +227,17 @@ def backfill_job(
     hours are cleaned: the hour filter on the file name runs before
     tokenizing.  The new hours are written with a dynamic partition
     overwrite, so a rerun after a stop neither adds an hour twice nor leaves
-    one half-written.  Returns the hours that were filled.
+    one half-written.  Returns the hours that got rows.
     """
-    present = tables.hours_present(spark, table)
+    present = tables.hours_present(spark, table, start, end)
     missing = [r[0] for r in facts.hours_between(spark, start, end).join(present, "Date_time", "left_anti").collect()]
     if not missing:
         return []
     wanted = clean.page_dumps(lines).where(hour_label_from_file(F.col("file_name")).isin(missing))
     new_facts = facts.empty_language_as_null(facts.sum_page_views(clean.clean_pagecounts(wanted, words)))
     tables.replace_hours(spark, new_facts, table)
-    return sorted(missing)
+    filled = {r[0] for r in tables.hours_present(spark, table, start, end).collect()}
+    return sorted(filled & set(missing))
 
 
 def replace_hours_load(spark: SparkSession, rows: DataFrame, table: str) -> None:

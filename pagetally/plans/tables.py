@@ -15,7 +15,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetally.operators.facts import in_hours
 from pagetally.schemas import FACT_COLUMNS
+from pagetally.session import new_scratch_path, setting
 
 HOUR = "Date_time"
 
@@ -78,13 +80,8 @@ def replace_hours(spark: SparkSession, facts: DataFrame, table: str) -> None:
     if not spark.catalog.tableExists(table):
         append_facts(facts, table)
         return
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key, "static")
-    spark.conf.set(key, "dynamic")
-    try:
+    with setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         by_hour(facts).write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set(key, before)
 
 
 def table_location(spark: SparkSession, table: str) -> str:
@@ -94,27 +91,28 @@ def table_location(spark: SparkSession, table: str) -> str:
 
 
 def compact_table(spark: SparkSession, table: str) -> str:
-    """Rewrites ``table`` with identical rows collapsed, keeping its hour partitioning.
-
-    The distinct rows are first written in full to a new folder beside the
-    table, registered as a table of their own; only then are the names
-    swapped in the catalog.  A reader therefore sees the old table or the
-    whole new one, never a half-written one.  The new table owns its folder
-    outside the managed tree, so the rename moves no files and its partition
-    locations stay valid.  The old table is dropped after the swap.  Returns
-    the table name.
+    """Collapses identical rows of ``table``, rewriting only the hours that hold any; returns its name.
+
+    The distinct rows of those hours are first written to scratch storage and
+    then replace the hours in one partition overwrite, so the table and its
+    other hours stay in place.  If one of the hours gained files meanwhile,
+    nothing is replaced and the compaction starts again, so rows appended while
+    it runs are not lost.
     """
-    suffix = uuid.uuid4().hex[:12]
-    fresh, old = f"{table}__compact_{suffix}", f"{table}__old_{suffix}"
-    folder = f"{table_location(spark, table)}__compact_{suffix}"
-    (
-        by_hour(spark.table(table).select(*FACT_COLUMNS).distinct())
-        .write.partitionBy(HOUR).format("parquet").option("path", folder).saveAsTable(fresh)
-    )
-    spark.sql(f"ALTER TABLE {_quote(table)} RENAME TO {_quote(old)}")
-    spark.sql(f"ALTER TABLE {_quote(fresh)} RENAME TO {_quote(table)}")
-    spark.sql(f"DROP TABLE {_quote(old)}")
-    return table
+    while True:
+        spark.catalog.refreshTable(table)
+        stored = spark.table(table).select(*FACT_COLUMNS)
+        copied = stored.groupBy(*FACT_COLUMNS).count().where("count > 1").select(HOUR).distinct()
+        hours = [r[0] for r in copied.collect()]
+        if not hours:
+            return table
+        rows = stored.where(F.col(HOUR).isin(hours))
+        files = set(rows.inputFiles())
+        path = new_scratch_path(spark, "compacted")
+        rows.distinct().write.parquet(path)
+        spark.catalog.refreshTable(table)
+        if set(spark.table(table).where(F.col(HOUR).isin(hours)).inputFiles()) == files:
+            replace_hours(spark, spark.read.parquet(path), table)
 
 
 def materialize_result(result: DataFrame, table: str) -> str:
@@ -126,8 +124,8 @@ def materialize_result(result: DataFrame, table: str) -> str:
     return table
 
 
-def hours_present(spark: SparkSession, table: str) -> DataFrame:
-    """Hours present in ``table``, from its partition folders when it has them."""
+def hours_present(spark: SparkSession, table: str, first: str, last: str) -> DataFrame:
+    """Hours of [first, last] that ``table`` holds rows of; only their partitions are read."""
     if not spark.catalog.tableExists(table):
         return spark.createDataFrame([], f"{HOUR} string")
-    return spark.table(table).select(F.col(HOUR)).distinct()
+    return in_hours(spark.table(table), first, last).select(HOUR).distinct()

@@ -17,7 +17,7 @@ usually run with and can be passed explicitly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from pagetally.operators import change, clean, facts, languages, ranking
 from pagetally.plans import jobs, sinks, tables
@@ -25,7 +25,6 @@ from pagetally.schemas import CLEAN_COLUMNS
 from pagetally.session import new_database_name, new_scratch_path
 from pagetally.sources import cleancsv, fetchlog
 from pagetally.sources.dumps import read_dump_table
-from pagetally.sources.parquet import read_table
 
 FIRST_HOUR = "2012/01/01-00"
 SECOND_HOUR = "2012/01/01-01"
@@ -33,7 +32,7 @@ SECOND_HOUR = "2012/01/01-01"
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of ``folder``."""
-    return read_table(spark, f"{folder.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def _dumps(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,9 +235,9 @@ def _csv_rows(spark: SparkSession, folder: str) -> DataFrame:
     return cleancsv.parse_csv_lines(table(spark, folder, "csv_lines"))
 
 
-def load_clean_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed data rows of all clean CSV files; rows with a bad count are dropped."""
-    return cleancsv.load_clean_csv(_csv_rows(spark, folder))
+def load_clean_csv(spark: SparkSession, folder: str, dropped: Observation | None = None) -> DataFrame:
+    """Typed data rows of all clean CSV files; rows with a bad count are dropped and counted in ``dropped``."""
+    return cleancsv.load_clean_csv(_csv_rows(spark, folder), dropped)
 
 
 def bad_csv_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -290,8 +289,8 @@ def write_clean_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Clean records written twice as CSV per hour, read back: the second write replaces the first."""
     out = new_scratch_path(spark, "clean-csv")
     records = clean.clean_pagecounts(_dumps(spark, folder))
-    sinks.write_clean_csv(records, out, rebalance=True)
-    sinks.write_clean_csv(records, out, rebalance=True)
+    sinks.write_clean_csv(records, out)
+    sinks.write_clean_csv(records, out)
     return sinks.read_written_csv(spark, out).select(*CLEAN_COLUMNS)
 
 

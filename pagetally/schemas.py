@@ -31,7 +31,6 @@ FACT_COLUMNS = tuple(FACT.fieldNames())
 # Report columns.
 TOP_PAGES_COLUMNS = ("Language", "Page", "Date_time", "Total_views", "rank")
 CHANGE_COLUMNS = ("Page", "Language", "Change")
-LANGUAGE_COLUMNS = ("Language", "Nums")
 
 # Header of clean CSV files, and the older spelling still found in old runs.
 CSV_HEADER = ",".join(CLEAN_COLUMNS)

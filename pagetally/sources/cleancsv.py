@@ -19,7 +19,7 @@ though the fact table keeps no bytes (a cast on a pruned column never runs).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pagetally.functions import is_int64
@@ -90,9 +90,9 @@ def typed_rows(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def checked_rows(checked: DataFrame) -> DataFrame:
     """All rows with their check: counts cast to bigint where valid, the source kept where not.
 
-    ``file_name``, ``line_no`` and ``line`` (those present) are kept for rows
-    with a bad count only and are null elsewhere, so holding every row costs
-    little beyond the typed records themselves.
+    ``file_name``, ``line_no`` and ``line`` (those present) and the text of all
+    ``fields`` are kept for rows with a bad count only and are null elsewhere, so
+    holding every row costs little beyond the typed records themselves.
     """
     bad = F.col("bad_field")
     source = [c for c in ("file_name", "line_no", "line") if c in checked.columns]
@@ -103,16 +103,21 @@ def checked_rows(checked: DataFrame) -> DataFrame:
         F.when(bad.isNull(), F.col("View_count").cast("long")).alias("View_count"),
         F.when(bad.isNull(), F.col("Bytes_transferred").cast("long")).alias("Bytes_transferred"),
         "Date_time",
+        F.when(bad.isNotNull(), F.struct(*CLEAN_COLUMNS)).alias("fields"),
         "bad_field",
     )
 
 
-def load_clean_csv(rows: DataFrame) -> DataFrame:
+def load_clean_csv(rows: DataFrame, dropped: Observation | None = None) -> DataFrame:
     """Typed clean records of the parsed rows; rows with a bad count are dropped.
 
-    Use :func:`bad_csv_rows` on the same input to report what was dropped.
+    ``dropped`` counts these rows as ``bad_rows`` while the result is read.
+    :func:`bad_csv_rows` lists them.
     """
-    return typed_rows(with_count_checks(rows))
+    checked = with_count_checks(rows)
+    if dropped is not None:
+        checked = checked.observe(dropped, F.count_if(F.col("bad_field").isNotNull()).alias("bad_rows"))
+    return typed_rows(checked)
 
 
 def union_hours(rows: DataFrame) -> DataFrame:
@@ -203,8 +208,3 @@ FROM (SELECT file_name, line FROM csv_lines WHERE line_no = 1) h
 LEFT JOIN r ON r.file_name = h.file_name
 GROUP BY h.file_name, h.line
 """
-
-CSV_VIEWS_PER_HOUR_SQL = _CSV_PARSED + """
-SELECT Date_time, CAST(SUM(CAST(View_count AS BIGINT)) AS BIGINT) AS csv_views
-FROM r WHERE views_ok AND bytes_ok GROUP BY Date_time
-"""

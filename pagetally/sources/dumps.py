@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetally.operators.clean import page_dumps
-from pagetally.sources.parquet import read_table
 
 
 def read_dump_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -38,9 +37,15 @@ def stream_dump_lines(spark: SparkSession, path: str, max_files_per_trigger: int
     """Lines of page-dump files as they land under ``path``, as a stream.
 
     The same rows as :func:`read_dump_lines`, file by file: every file that
-    appears is read once, whole, in some micro-batch.
+    appears is read once, whole, in some micro-batch.  Files count as new
+    whatever their modification time is: copies often keep the time of the
+    original, and a late dump can be weeks older than the newest file.
     """
-    reader = spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    reader = (
+        spark.readStream.option("lineSep", "\n")
+        .option("recursiveFileLookup", "true")
+        .option("maxFileAge", "36500d")
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.text(path).select(
@@ -52,7 +57,7 @@ def stream_dump_lines(spark: SparkSession, path: str, max_files_per_trigger: int
 
 def read_dump_table(spark: SparkSession, path: str) -> DataFrame:
     """Dump lines already landed as a Parquet table of ``file_name`` and ``line`` (bytes)."""
-    return read_table(spark, path).select("file_name", "line")
+    return spark.read.parquet(path).select("file_name", "line")
 
 
 # Reference SQL, over a table or view named dump_lines.

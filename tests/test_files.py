@@ -6,8 +6,10 @@ import io
 import os
 import urllib.error
 
+import pytest
+
 from pagetally.operators import clean
-from pagetally.plans import sinks
+from pagetally.plans import jobs, sinks
 from pagetally.sources import cleancsv, dumps, fetch
 
 CSV_SCHEMA = "file_name string, line_no bigint, line string"
@@ -114,6 +116,26 @@ def test_clean_csv_round_trip_and_rerun(spark, tmp):
     assert parsed[1][1] == 'Comma,_"quoted"'
 
 
+def test_ingest_writes_one_file_per_hour_and_clears_emptied_hours(spark, tmp):
+    def files():
+        return {h[5:]: [f for f in os.listdir(f"{tmp}/clean/{h}") if f.endswith(".csv")] for h in os.listdir(f"{tmp}/clean") if h.startswith("hour=")}
+
+    write_gz(f"{tmp}/one/pagecounts-20120101-000000.gz", b"en A 1 2")
+    write_gz(f"{tmp}/one/more/pagecounts-20120101-000001.gz", b"en B 3 4")
+    write_gz(f"{tmp}/one/pagecounts-20120101-010000.gz", b"en C 5 6")
+    write_gz(f"{tmp}/one/pagecounts-20120101-020000.gz", b"en D 7 8")
+    jobs.ingest_job(dumps.read_dump_lines(spark, f"{tmp}/one"), f"{tmp}/clean")
+    assert {hour: len(names) for hour, names in files().items()} == {"2012010100": 1, "2012010101": 1, "2012010102": 1}
+    write_gz(f"{tmp}/two/pagecounts-20120101-010000.gz", b"en Special:C 5 6")
+    write_gz(f"{tmp}/two/pagecounts-20120101-020000.gz", b"")
+    jobs.ingest_job(dumps.read_dump_lines(spark, f"{tmp}/two"), f"{tmp}/clean")
+    for hour in ("2012010101", "2012010102"):
+        (name,) = files()[hour]
+        with open(f"{tmp}/clean/hour={hour}/{name}") as file:
+            assert file.read() == "Language,Page,View_count,Bytes_transferred,Date_time\n"
+    assert sorted(r.Page for r in sinks.read_written_csv(spark, f"{tmp}/clean").collect()) == ["A", "B"]
+
+
 def test_export_is_one_ordered_file(spark, tmp):
     df = spark.range(0, 500).selectExpr("cast(id % 7 as string) AS Language", "id AS Nums").repartition(8)
     out = sinks.export_csv(df, f"{tmp}/export", order=["Nums"])
@@ -152,10 +174,38 @@ def fake_opener(marks):
     return opener
 
 
+class CutResponse(FakeResponse):
+    headers = {"Content-Length": "99"}
+
+
+def flaky_opener(url, timeout):
+    """A stand-in for the network: hour 00 always ends early, hour 01 is told to wait once."""
+    if "-000000" in url:
+        return CutResponse(b"half a file")
+    if not flaky_opener.__dict__.setdefault("asked", 0):
+        flaky_opener.asked = 1
+        raise urllib.error.HTTPError(url, 429, "too many requests", None, None)
+    return FakeResponse(b"gzip bytes")
+
+
+def test_fetch_retries_cut_off_and_postponed_files(spark, tmp):
+    manifest = fetch.dump_manifest(spark, "2012/1/1-0", "2012/1/1-1", "http://mirror.test/dumps")
+    fetched = fetch.fetch_dumps(manifest, f"file:{tmp}/landing", tasks=1, retries=1, wait=0.01, opener=flaky_opener)
+    status = {r.Date_time: (r.http_status, r.content_bytes, r.attempts) for r in fetched.collect()}
+    assert status == {"2012/01/01-00": (503, None, 2), "2012/01/01-01": (200, 10, 2)}
+    assert os.listdir(f"{tmp}/landing") == ["pagecounts-20120101-010000.gz"]
+
+
+def test_fetch_refuses_a_folder_that_it_cannot_write(spark):
+    manifest = fetch.dump_manifest(spark, "2012/1/1-0", "2012/1/1-0", "http://mirror.test/dumps")
+    with pytest.raises(ValueError):
+        fetch.fetch_dumps(manifest, "nosuchstore://bucket/landing")
+
+
 def test_fetch_skips_and_reports_failures(spark, tmp):
     os.makedirs(f"{tmp}/marks")
     manifest = fetch.dump_manifest(spark, "2012/1/1-0", "2012/1/1-2", "http://mirror.test/dumps")
-    fetched = fetch.fetch_dumps(manifest, f"{tmp}/landing", tasks=2, opener=fake_opener(f"{tmp}/marks"))
+    fetched = fetch.fetch_dumps(manifest, f"{tmp}/landing", tasks=2, wait=0.01, opener=fake_opener(f"{tmp}/marks"))
     status = {r.Date_time: r for r in fetched.collect()}
     assert status["2012/01/01-00"].http_status == 200 and status["2012/01/01-00"].content_bytes == 10
     assert status["2012/01/01-01"].http_status == 404 and status["2012/01/01-01"].attempts == 1
@@ -172,8 +222,6 @@ def test_clean_ignores_other_dumps(spark):
 
 
 def test_fetch_and_ingest_an_hour_range(spark, tmp):
-    from pagetally.plans import jobs
-
     write_gz(f"{tmp}/mirror/2012/2012-01/pagecounts-20120101-000000.gz", b"en A 1 2\nen Special:B 1 1\nen C x 1")
     write_gz(f"{tmp}/mirror/2012/2012-01/pagecounts-20120101-020000.gz", b"de A 3 4")
     status, outcome = jobs.fetch_and_ingest(

@@ -56,7 +56,8 @@ def test_strict_load_appends_nothing_on_bad_rows(spark, tmp):
     outcome = jobs.load_job(spark, rows, "facts", db, strict=True, bad_rows_folder=f"{tmp}/bad")
     assert (outcome.bad_rows, outcome.bad_files, outcome.loaded) == (1, 1, False)
     assert not spark.catalog.tableExists(outcome.table)
-    assert [(r.file_name, r.line_no) for r in spark.read.parquet(f"{tmp}/bad").collect()] == [("a/x.csv", 3)]
+    bad = spark.read.parquet(f"{tmp}/bad").collect()
+    assert [(r.file_name, r.line_no, r.Page, r.Bytes_transferred, r.bad_field) for r in bad] == [("a/x.csv", 3, "B", "1.5", "Bytes_transferred")]
     good = csv_rows(spark, {"a/x.csv": ["en,A,1,1,2012/01/01-00"]})
     assert jobs.load_job(spark, good, "facts", db, strict=True).loaded
 
@@ -86,6 +87,38 @@ def test_compact_collapses_only_identical_rows(spark, tmp):
     assert len([t for t in spark.catalog.listTables(name.split(".")[0])]) == 1
 
 
+def data_files(spark, name):
+    location = tables.table_location(spark, name).removeprefix("file:")
+    return {f"{folder}/{f}" for folder, _, files in os.walk(location) for f in files if f.endswith(".parquet")}
+
+
+def test_compact_rewrites_only_hours_with_copies_and_leaves_no_old_files(spark, tmp):
+    name = seeded(spark, tmp, OLD)
+    before = data_files(spark, name)
+    for _ in range(3):
+        tables.compact_table(spark, name)
+    after = data_files(spark, name)
+    assert len(after) == 2 and {f for f in before if "-01/" in f} == {f for f in after if "-01/" in f}
+    spark.createDataFrame(OLD[:1], FACT).write.insertInto(name)
+    assert spark.table(name).count() == 3
+
+
+def test_compact_keeps_rows_appended_while_it_runs(spark, tmp, monkeypatch):
+    name, late = seeded(spark, tmp, OLD), [("en", "Late", 9, "2012/01/01-00")]
+    new_path = tables.new_scratch_path
+
+    def append_then_path(session, label):
+        if late:
+            tables.append_facts(session.createDataFrame([late.pop()], FACT), name)
+        return new_path(session, label)
+
+    monkeypatch.setattr(tables, "new_scratch_path", append_then_path)
+    tables.compact_table(spark, name)
+    assert rows_of(spark.table(name)) == [
+        ("en", "A", 1, "2012/01/01-00"), ("en", "B", 2, "2012/01/01-01"), ("en", "Late", 9, "2012/01/01-00")
+    ]
+
+
 def test_materialize_refuses_existing_name(spark, tmp):
     db = new_db(spark, tmp)
     df = spark.createDataFrame(OLD, FACT)
@@ -107,7 +140,7 @@ def test_backfill_fills_only_missing_hours(spark, tmp):
          ("pagecounts-20120101-020000.gz", b"en A 7 1"), ("pagecounts-20120101-020000.gz", b".b A 1 1")],
     )
     filled = jobs.backfill_job(spark, dump, name, "2012/1/1-0", "2012/1/1-3")
-    assert filled == ["2012/01/01-02", "2012/01/01-03"]
+    assert filled == ["2012/01/01-02"]
     assert rows_of(spark.table(name).where("Date_time = '2012/01/01-02'")) == nsorted(
         [("en", "A", 7, "2012/01/01-02"), (None, "A", 1, "2012/01/01-02")]
     )
@@ -139,6 +172,17 @@ def test_incremental_ingest_resumes_and_counts_late_lines_once(spark, tmp):
     assert top == {("en", "2012/01/01-00"): ("A", 7), ("de", "2012/01/01-01"): ("A", 3)}
 
 
+def test_stream_reads_files_older_than_those_seen_before(spark, tmp):
+    land, out, ck = f"{tmp}/land", f"{tmp}/out", f"{tmp}/ck"
+    write_gz(f"{land}/pagecounts-20120101-010000.gz", b"en A 1 1")
+    ingest.run_incremental_ingest(spark, land, out, ck)
+    write_gz(f"{land}/pagecounts-20120101-000000.gz", b"en B 2 1")
+    weeks_ago = os.path.getmtime(f"{land}/pagecounts-20120101-010000.gz") - 40 * 86400
+    os.utime(f"{land}/pagecounts-20120101-000000.gz", (weeks_ago, weeks_ago))
+    ingest.run_incremental_ingest(spark, land, out, ck)
+    assert rows_of(ingest.read_facts(spark, out)) == [("en", "A", 1, "2012/01/01-01"), ("en", "B", 2, "2012/01/01-00")]
+
+
 def test_dump_to_top_pages(spark, tmp):
     write_gz(f"{tmp}/land/pagecounts-20120101-000000.gz", b"en A 1 1\nen.b A 2 1\nen B 2 1\n.b C 9 1\nen Special:X 99 1")
     folder = jobs.dump_to_top_pages(spark, dumps.read_dump_lines(spark, f"{tmp}/land"), f"{tmp}/work", new_database_name("t"))
