@@ -11,7 +11,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text bytes that are hashed together; a longer text is hashed by itself.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
+#: The base of the hash polynomial, and its inverse modulo 2**64.
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
 
 #: The kind of each byte: 0 for the six ASCII white-space characters, 1 for all others.
 SPACED = np.ones(256, np.uint8)
@@ -51,28 +54,44 @@ def multipliers(places: np.ndarray) -> np.ndarray:
     return _multipliers(max(1024, 1 << most.bit_length()))[places]
 
 
+#: The powers of each base so far, from 0 on.
+_POWERS: dict[int, np.ndarray] = {}
+
+
+def powers(base: int, count: int) -> np.ndarray:
+    """The first ``count`` powers of an odd number, modulo 2**64."""
+    known = _POWERS.get(base, np.ones(1, np.uint64))
+    while len(known) < count:
+        known = np.concatenate([known, known * np.uint64(pow(base, len(known), 1 << 64))])
+    _POWERS[base] = known
+    return known[:count]
+
+
 def hash_words(texts: pa.Array, kinds: np.ndarray = SPACED) -> Words:
-    """Hashes the words of each text: the longest runs of bytes of one kind other than 0.  A null text has none."""
+    """Hashes the words of each text: the longest runs of bytes of one kind other than 0.  A null text has none.
+
+    A word's hash is that of its bytes as a polynomial.  Running sums over the
+    whole chunk give all of them at once; dividing by the power at a word's start
+    makes the hash independent of where the word stands.
+    """
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     offsets = offsets if len(offsets) else np.zeros(1, np.int64)
     held = texts.buffers()[2]
     data = np.frombuffer(held, np.uint8)[offsets[0] : offsets[-1]] if held else np.empty(0, np.uint8)
     offsets = offsets - offsets[0]
-    kind, data = kinds[data], LOWER[data]
+    kind, lower = kinds[data], LOWER[data]
     starts = kind != 0
     starts[1:] &= kind[1:] != kind[:-1]
     first = offsets[:-1][np.diff(offsets) > 0]
     starts[first] = kind[first] != 0
     places = np.flatnonzero(starts)
     if not len(places):
-        return Words(np.empty(0, np.uint64), np.zeros(len(texts), np.int64), data, places)
-    begun = np.zeros(len(data), np.int64)
-    begun[places] = places
-    within = np.arange(len(data)) - np.maximum.accumulate(begun)
-    values = (data.astype(np.uint64) + np.uint64(1)) * multipliers(within)
-    values[kind == 0] = 0
-    return Words(mix(np.add.reduceat(values, places)), np.searchsorted(places, offsets[1:]), data, places)
+        return Words(np.empty(0, np.uint64), np.zeros(len(texts), np.int64), lower, places)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(np.where(kinds > 0, LOWER + np.uint64(1), np.uint64(0))[data] * powers(BASE, len(data)), out=sums[1:])
+    hashes = np.diff(sums[places], append=sums[-1:]) * powers(INVERSE, len(data))[places]
+    return Words(mix(hashes), np.searchsorted(places, offsets[1:]), lower, places)
 
 
 def chunks(texts: pa.Array) -> Iterator[tuple[int, int]]:

@@ -11,6 +11,7 @@ proper, however large the vocabulary is.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,7 @@ from pagetally.llm.hashing import SPACED, chunks, hash_words, mix, places_within
 from pagetally.llm.scratch import written
 
 PSEUDO_COUNT = 0.1
-CLASSES = CLASS_WORDS = REST = 32
+CLASSES, CLASS_WORDS, REST = 16, 32, 16
 TOP_WORDS = CLASSES * CLASS_WORDS
 #: Words with at least one in so many of all tokens are known to every task, so there are no more than that.
 KNOWN_WORDS = 1_000_000
@@ -29,8 +30,8 @@ KNOWN_WORDS = 1_000_000
 CLASS_ROWS, WORD_ROWS = 1 << 12, 1 << 14
 #: Each round learns from another part of the documents; all tasks' weights are averaged after it.
 ROUNDS = 2
-#: Tokens for one update, and its rate.
-UPDATE_TOKENS, RATE = 4096, 0.3
+#: Tokens that are learnt from together, gradient steps for each such stretch, and their rate.
+LEARN_TOKENS, STEPS, RATE = 150_000, 4, 0.3
 #: Distinct words that a task counts before it hands them on.
 COUNT_TOKENS = 4_000_000
 #: Stands for the end of a text, which is a token.  Its class is that of the other hashes that end alike.
@@ -42,7 +43,7 @@ START = TOP_WORDS + REST
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashed words and one end for each text, and the number of tokens up to each text's end.
 
-    The lowest five bits of a hash are the word's class among the rare words.
+    The lowest bits of a hash, modulo `REST`, are the word's class among the rare words.
     """
     words = hash_words(texts)
     initials = words.data[words.places].astype(np.uint64)
@@ -131,68 +132,98 @@ def no_weights() -> Weights:
     return Weights(np.zeros((CLASS_ROWS, CLASSES + REST), np.float32), np.zeros((WORD_ROWS, CLASS_WORDS), np.float32))
 
 
-def contexts(symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of each token's features: the word before, the one before that (a skip), and both."""
-    within = places_within(ends)
-    before = [np.where(within >= back, np.roll(symbols, back), START).astype(np.uint64) for back in (1, 2)]
-    return mix(np.stack([before[0] * np.uint64(4), before[1] * np.uint64(4) + np.uint64(1),
-                         (before[0] * np.uint64(4096) + before[1]) * np.uint64(4) + np.uint64(2)]))
+class Contexts(NamedTuple):
+    """What stands before each token."""
 
-
-def log_softmax(bias: np.ndarray, table: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Log probabilities of all choices for each column of feature ``rows``."""
-    logits = bias + table[rows[0]]
-    for row in rows[1:]:
-        logits += table[row]
-    logits -= logits.max(1, keepdims=True)
-    logits -= np.log(np.exp(logits).sum(1, keepdims=True))
-    return logits
+    before: np.ndarray  # symbol of the word before
+    skipped: np.ndarray  # class of the word before that
 
 
 def class_of(symbols: np.ndarray) -> np.ndarray:
+    """The class of each symbol; `START` has one of its own."""
     return np.where(symbols < TOP_WORDS, symbols // CLASS_WORDS, symbols - TOP_WORDS + CLASSES)
 
 
-def word_rows(features: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    return (mix(features + classes.astype(np.uint64)) % np.uint64(WORD_ROWS)).astype(np.uint16)
+def contexts(symbols: np.ndarray, ends: np.ndarray) -> Contexts:
+    within = places_within(ends)
+    one, two = (np.where(within >= back, np.roll(symbols, back), START) for back in (1, 2))
+    return Contexts(one, class_of(two))
+
+
+def class_features(found: np.ndarray) -> np.ndarray:
+    """Rows of the features of contexts, numbered as in `choices`: the word before, the class skipped to, and both."""
+    before, skipped = np.divmod(found.astype(np.uint64), np.uint64(CLASSES + REST + 1))
+    features = np.stack([before, (skipped + np.uint64(1)) << np.uint64(20), found.astype(np.uint64) + np.uint64(1 << 40)])
+    return (mix(features) % np.uint64(CLASS_ROWS)).astype(np.int64)
+
+
+def word_features(found: np.ndarray) -> np.ndarray:
+    """Rows of the features of words within a class: the word before."""
+    return (mix(found.astype(np.uint64)[None]) % np.uint64(WORD_ROWS)).astype(np.int64)
+
+
+class Choices(NamedTuple):
+    """Choices that tokens stand for, and the distinct contexts in which they were made."""
+
+    contexts: np.ndarray
+    at: np.ndarray  # for each token, the place of its context
+    chosen: np.ndarray
 
 
-def log_probabilities(known: Vocabulary, weights: Weights, symbols: np.ndarray, features: np.ndarray) -> np.ndarray:
+def choices(context: np.ndarray, chosen: np.ndarray, most: int) -> Choices:
+    """Groups tokens by context, a number below ``most``, so that each context is worked out once."""
+    place = np.zeros(most, np.int64)
+    place[context] = 1
+    distinct = np.flatnonzero(place)
+    place[distinct] = np.arange(len(distinct))
+    return Choices(distinct, place[context], chosen)
+
+
+def both_choices(symbols: np.ndarray, found: Contexts) -> tuple[Choices, Choices, np.ndarray]:
+    """The choice of a class for each token, the choice within it for the commonest words, and the places of these."""
+    classes, top = class_of(symbols), np.flatnonzero(symbols < TOP_WORDS)
+    of_class = choices(found.before * (CLASSES + REST + 1) + found.skipped, classes, (START + 1) * (CLASSES + REST + 1))
+    of_word = choices(found.before[top] * CLASSES + classes[top], symbols[top] % CLASS_WORDS, (START + 1) * CLASSES)
+    return of_class, of_word, top
+
+
+def log_softmax(bias: np.ndarray, table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Log probabilities of all choices for each column of feature ``rows``."""
+    logits = bias + table[rows].sum(0)
+    logits -= logits.max(1, keepdims=True)
+    return logits - np.log(np.exp(logits).sum(1, keepdims=True))
+
+
+def log_probabilities(known: Vocabulary, weights: Weights, symbols: np.ndarray, found: Contexts) -> np.ndarray:
     """Natural log of each token's class probability, times that of the word within it for the commonest words."""
-    out = np.empty(len(symbols))
-    for a in range(0, len(symbols), UPDATE_TOKENS):
-        part, found = symbols[a : a + UPDATE_TOKENS], features[:, a : a + UPDATE_TOKENS]
-        classes = class_of(part)
-        scores = log_softmax(known.class_bias, weights.classes, (found % np.uint64(CLASS_ROWS)).astype(np.uint16))
-        out[a : a + len(part)] = scores[np.arange(len(part)), classes]
-        top = np.flatnonzero(part < TOP_WORDS)
-        scores = log_softmax(known.word_bias[classes[top]], weights.words, word_rows(found[:, top], classes[top]))
-        out[a + top] += scores[np.arange(len(top)), part[top] % CLASS_WORDS]
+    of_class, of_word, top = both_choices(symbols, found)
+    out = log_softmax(known.class_bias, weights.classes, class_features(of_class.contexts))[of_class.at, of_class.chosen].astype(np.float64)
+    bias = known.word_bias[of_word.contexts % CLASSES]
+    out[top] += log_softmax(bias, weights.words, word_features(of_word.contexts))[of_word.at, of_word.chosen]
     return out
 
 
-def update(bias: np.ndarray, table: np.ndarray, squares: np.ndarray, rows: np.ndarray, target: np.ndarray) -> None:
-    """One gradient step on the features of some tokens, with a rate that falls for each feature as it is seen."""
-    slope = np.exp(log_softmax(bias, table, rows))
-    slope[np.arange(len(target)), target] -= 1
-    for row in rows:
-        order = np.argsort(row, kind="stable")
-        starts = np.flatnonzero(np.diff(row[order], prepend=-1))
-        at, sums = row[order[starts]], np.add.reduceat(slope[order], starts)
-        squares[at] += (sums * sums).mean(1)
-        table[at] -= RATE * sums / np.sqrt(squares[at] + 1e-6)[:, None]
+def descend(bias: np.ndarray, table: np.ndarray, squares: np.ndarray, rows: np.ndarray, made: Choices) -> None:
+    """Gradient steps for some tokens, with a rate that falls for each feature as it is seen."""
+    width = table.shape[1]
+    seen = np.bincount(made.at * width + made.chosen, minlength=len(made.contexts) * width).reshape(-1, width).astype(np.float32)
+    total = seen.sum(1, keepdims=True)
+    for _ in range(STEPS):
+        slope = total * np.exp(log_softmax(bias, table, rows)) - seen
+        for row in rows:
+            seen_rows = choices(row, row, len(table))
+            cells = seen_rows.at[:, None] * width + np.arange(width)
+            at, sums = seen_rows.contexts, np.bincount(cells.ravel(), slope.ravel(), len(seen_rows.contexts) * width).reshape(-1, width)
+            squares[at] += (sums * sums).mean(1)
+            table[at] -= RATE * sums / np.sqrt(squares[at] + 1e-6)[:, None]
 
 
-def learn(known: Vocabulary, weights: Weights, squares: Weights, symbols: np.ndarray, features: np.ndarray) -> None:
-    """Updates ``weights`` with some tokens, in steps of `UPDATE_TOKENS`."""
-    for a in range(0, len(symbols), UPDATE_TOKENS):
-        part, found = symbols[a : a + UPDATE_TOKENS], features[:, a : a + UPDATE_TOKENS]
-        classes = class_of(part)
-        update(known.class_bias, weights.classes, squares.classes, (found % np.uint64(CLASS_ROWS)).astype(np.uint16).astype(np.int32), classes)
-        top = np.flatnonzero(part < TOP_WORDS)
-        if len(top):
-            rows = word_rows(found[:, top], classes[top]).astype(np.int32)
-            update(known.word_bias[classes[top]], weights.words, squares.words, rows, part[top] % CLASS_WORDS)
+def learn(known: Vocabulary, weights: Weights, squares: Weights, held: list[tuple[np.ndarray, Contexts]]) -> None:
+    """Updates ``weights`` with the symbols and contexts of some texts."""
+    found = Contexts(*map(np.concatenate, zip(*(x for _, x in held))))
+    of_class, of_word, _ = both_choices(np.concatenate([x for x, _ in held]), found)
+    descend(known.class_bias, weights.classes, squares.classes, class_features(of_class.contexts), of_class)
+    descend(known.word_bias[of_word.contexts % CLASSES], weights.words, squares.words, word_features(of_word.contexts), of_word)
 
 
 def train_round(docs: DataFrame, known: Vocabulary, weights: Weights) -> Weights:
@@ -202,15 +233,21 @@ def train_round(docs: DataFrame, known: Vocabulary, weights: Weights) -> Weights
     """
     slices = 64
 
-    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def learn_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, seen = Weights(*(w.copy() for w in weights)), 0
         squares = Weights(*(np.zeros(len(w), np.float32) for w in weights))
-        for batch in batches:
-            for a, b in chunks(batch.column(0)):
+        held: list[tuple[np.ndarray, Contexts]] = []
+        for batch in chain(batches, [None]):
+            for a, b in chunks(batch.column(0)) if batch else []:
                 hashes, ends = tokens(batch.column(0).slice(a, b - a))
                 symbols, _ = known.find(hashes)
-                learn(known, own, squares, symbols, contexts(symbols, ends))
+                held.append((symbols, contexts(symbols, ends)))
                 seen += len(hashes)
+                if sum(len(x) for x, _ in held) >= LEARN_TOKENS:
+                    learn(known, own, squares, held)
+                    held = []
+            if batch is None and held:
+                learn(known, own, squares, held)
         if seen:
             parts = np.array_split(np.concatenate([w.ravel() for w in own]), slices)
             yield pa.record_batch([pa.array(range(slices), pa.int32()), pa.array([float(seen)] * slices), pa.array([p.tobytes() for p in parts])],
@@ -226,7 +263,7 @@ def train_round(docs: DataFrame, known: Vocabulary, weights: Weights) -> Weights
         for at, (seen, part) in sums.items():
             yield pa.record_batch([pa.array([at], pa.int32()), pa.array([(part / seen).astype(np.float32).tobytes()])], names=["slice", "weights"])
 
-    learnt = docs.select("text").mapInArrow(descend, "slice int, seen double, weights binary")
+    learnt = docs.select("text").mapInArrow(learn_all, "slice int, seen double, weights binary")
     added = learnt.repartition("slice").mapInArrow(add, "slice int, weights binary").collect()
     if not added:
         return weights

@@ -57,10 +57,10 @@ def test_probabilities_add_up_to_one(spark):
     rng = np.random.default_rng(1)
     weights = lm.Weights(*(rng.normal(size=w.shape).astype(np.float32) for w in lm.no_weights()))
     before, _ = lm.tokens(pa.array(["w1 w2"]))
-    features = lm.contexts(np.append(known.find(before[:2])[0], 0), np.array([3]))[:, 2:]
+    found = lm.contexts(np.append(known.find(before[:2])[0], 0), np.array([3]))
     symbols = np.concatenate([known.symbols, lm.TOP_WORDS + np.arange(lm.REST)])
     seen = np.concatenate([known.counts, np.zeros(lm.REST)])
-    logs = lm.log_probabilities(known, weights, symbols, np.repeat(features, len(symbols), 1))
+    logs = lm.log_probabilities(known, weights, symbols, lm.Contexts(*(np.repeat(x[2:], len(symbols)) for x in found)))
     rest = symbols >= lm.TOP_WORDS
     logs[rest] += np.log((seen[rest] + lm.PSEUDO_COUNT) / known.rest_mass[symbols[rest] - lm.TOP_WORDS])
     assert math.isclose(np.exp(logs).sum(), 1, rel_tol=1e-3)
