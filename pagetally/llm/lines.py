@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from pagetally.llm.hashing import chunks, hash_words, mix, multipliers, places_within
+from pagetally.llm.scratch import written
 
 LEADING = 2
 FIELDS = 5
@@ -89,7 +90,7 @@ def recurring_lines(docs: DataFrame, repeated_words: int) -> DataFrame:
 
     rows = docs.where("doc_id is not null").select("doc_id", "text")
     kind = rows.schema["doc_id"].dataType.simpleString()
-    fitted = rows.mapInArrow(parse, f"doc_id {kind}, line long, held int, words int, template long")
+    fitted = written(rows.mapInArrow(parse, f"doc_id {kind}, line long, held int, words int, template long"), "templates")
     holders = fitted.groupBy("template").agg(F.sum("held").alias("holders"), F.min("doc_id").alias("first"), F.max("words").alias("words"))
     recurring = holders.where((F.col("holders") - 1) * F.col("words") >= repeated_words).select("template", "first")
     later = fitted.select("doc_id", "line", "template").join(recurring, "template").where("doc_id > first")

@@ -65,8 +65,7 @@ def train(examples: DataFrame) -> Classifier:
 
     known = examples.where(F.col("label").isin(0, 1)).select("doc_id", "text", F.col("label").cast("int").alias("label"))
     order = [F.xxhash64("doc_id"), F.col("doc_id"), F.xxhash64("text"), F.col("label")]
-    chosen = known.select("doc_id", F.xxhash64("text").alias("text_hash"), "label").orderBy(
-        F.xxhash64("doc_id"), "doc_id", "text_hash", "label").limit(TRAINING_DOCUMENTS).select("doc_id").distinct()
+    chosen = known.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
     rows = known.join(chosen, "doc_id", "left_semi").orderBy(*order).select("text", "label")
     found = rows.mapInArrow(features, "at binary, values binary, label int").toArrow()
     examples = [(np.frombuffer(a, np.int32), np.frombuffer(x, np.float32), y) for a, x, y in zip(*(c.to_pylist() for c in found.columns))]
