@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
-#: Text pieces whose ids a worker remembers, about 150 MB at most.
-REMEMBERED_PIECES = 700_000
+#: Text pieces whose ids a worker remembers, about 80 MB at most.
+REMEMBERED_PIECES = 350_000
 #: Marks a piece that no space precedes.
 START = "\0"
 #: A space next to other white space.
