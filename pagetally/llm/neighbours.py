@@ -106,6 +106,17 @@ def calibrate(tree: Tree, ids: np.ndarray, points: np.ndarray, k: int) -> int:
     return int(np.argmax(recall >= TARGET_RECALL))
 
 
+def leaves_to_visit(tree: Tree, query: np.ndarray, visits: int, in_leaf: np.ndarray, k: int) -> list[int]:
+    """The first ``visits`` leaves, and more until they hold ``k`` vectors of the sample besides the query."""
+    leaves, held = [], 0
+    for leaf in tree.visits(query):
+        if len(leaves) >= visits and held > k:
+            break
+        leaves.append(leaf)
+        held += int(in_leaf[leaf])
+    return leaves
+
+
 def reach_floor(q: np.ndarray, v: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All products between two blocks that reach their query's floor."""
     at, to = np.nonzero(q @ v.T >= floors[:, None])
@@ -125,8 +136,9 @@ def nearest_neighbours(
     Every vector is put into the leaf of a k-means tree.  A query visits the
     leaves in best-bin-first order, as many as the calibration asks for.  The
     tree is fitted on at most `SAMPLE_ROWS` vectors, so it can be sent to every
-    task.  The sample also gives each query a floor that its results must reach,
-    so a leaf reports only vectors that can matter.  A leaf that holds a
+    task.  The sample's vectors in the visited leaves also give each query a floor
+    that its results must reach, so a leaf reports only vectors that can matter
+    and every query still gets ``k``.  A leaf that holds a
     third of all vectors is dealt into lanes.
     """
     not_zero = F.exists("vector", lambda x: x != 0)
@@ -134,6 +146,8 @@ def nearest_neighbours(
     sample_ids, sample = sample_vectors(vectors, SAMPLE_ROWS)
     tree, size = Tree(sample), sample.shape[1]
     visits = calibrate(tree, sample_ids, sample, k)
+    sample_leaf = tree.leaf(sample)
+    in_leaf = np.bincount(sample_leaf, minlength=tree.leaves)
     vectors = vectors.where(F.size("vector") == size)
 
     def to_leaf(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,8 +160,11 @@ def nearest_neighbours(
             points, ids = matrix(batch.column(1), size), batch.column(0).to_numpy()
             for start in range(0, len(ids), QUERIES_AT_ONCE):
                 at = range(start, min(start + QUERIES_AT_ONCE, len(ids)))
-                floors = floors_from_sample(points[at], ids[at], sample_ids, sample, k)
-                leaves = [[leaf for leaf, _ in zip(tree.visits(points[i]), range(visits))] for i in at]
+                leaves = [leaves_to_visit(tree, points[i], visits, in_leaf, k) for i in at]
+                visited = np.zeros((len(at), tree.leaves), bool)
+                for row, found in enumerate(leaves):
+                    visited[row, found] = True
+                floors = floors_from_sample(points[at], ids[at], sample_ids, sample, k, visited[:, sample_leaf])
                 rows = pa.array(np.repeat(list(at), [len(x) for x in leaves]))
                 yield pa.record_batch(
                     [pa.array(np.concatenate(leaves).astype(np.int64)), batch.column(0).take(rows), batch.column(1).take(rows), pa.array(np.repeat(floors, [len(x) for x in leaves]))],

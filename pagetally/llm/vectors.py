@@ -114,11 +114,18 @@ def exact_products(q: np.ndarray, v: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", q, v)
 
 
-def floors_from_sample(queries: np.ndarray, ids: np.ndarray, sample_ids: np.ndarray, sample: np.ndarray, k: int) -> np.ndarray:
-    """A score that each query's ``k``-th best partner reaches for certain: that of its ``k``-th best in the sample."""
+def floors_from_sample(
+    queries: np.ndarray, ids: np.ndarray, sample_ids: np.ndarray, sample: np.ndarray, k: int, met: np.ndarray | None = None
+) -> np.ndarray:
+    """A score that each query's ``k``-th best partner reaches for certain: that of its ``k``-th best in the sample.
+
+    ``met`` tells which vectors of the sample (columns) each query (rows) will meet; all, if not given.
+    """
     if len(sample_ids) <= k:
         return np.full(len(queries), -np.inf)
     scores = queries @ sample.T
     scores[ids[:, None] == sample_ids[None, :]] = -np.inf
+    if met is not None:
+        scores[~met] = -np.inf
     kth = np.partition(scores, -k, axis=1)[:, -k]
     return kth - 1e-9 * np.maximum(1, np.abs(kth))

@@ -89,3 +89,12 @@ def test_no_vectors(spark):
     empty = frame(spark, [[1.0, 2.0]]).where("false")
     assert nearest_neighbours(empty, F.col("vec_id") % 20 == 0).collect() == []
     assert top_products(empty, F.col("vec_id") % 50 == 0).collect() == []
+
+
+def test_every_query_gets_all_its_neighbours_whatever_the_lengths(spark):
+    """Long vectors are everyone's nearest, but mostly stand in leaves that a query does not visit."""
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(3000, 8)) * np.exp(rng.normal(size=(3000, 1)))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(df, F.col("vec_id") % 20 == 0, k=20).groupBy("query_id").count().collect()
+    assert len(found) == 150 and {r["count"] for r in found} == {20}
