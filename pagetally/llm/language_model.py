@@ -1,17 +1,17 @@
 """A hashed maximum-entropy language model with a class-factored softmax.
 
-The model predicts each word from the words before it.  First comes the word's
-class, then the word within its class.  The `TOP_WORDS` commonest words form
-`CLASSES` classes by frequency.  All other words form `REST` classes by their
-first two bytes; within these a word's share follows its count, and unseen words
-share what one count of `PSEUDO_COUNT` gives them.  So every probability is
-proper, however large the vocabulary is.
+The model predicts each word from the two words before it.  First comes the
+word's class, then the word within its class.  The commonest words form classes
+by frequency; the more tokens there are to learn from, the more words these are
+and the larger the tables of features.  All other words form `REST` classes by
+their first two bytes; within these a word's share follows its count, and unseen
+words share what one count of `PSEUDO_COUNT` gives them.  So every probability
+is proper, however large the vocabulary is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -22,22 +22,30 @@ from pagetally.llm.hashing import SPACED, chunks, hash_words, mix, places_within
 from pagetally.llm.scratch import written
 
 PSEUDO_COUNT = 0.1
-CLASSES, CLASS_WORDS, REST = 16, 32, 16
-TOP_WORDS = CLASSES * CLASS_WORDS
+REST = 32
+#: The commonest words form at least so many classes of as many words.
+LEAST_CLASSES = 32
 #: Words with at least one in so many of all tokens are known to every task, so there are no more than that.
 KNOWN_WORDS = 1_000_000
-#: Rows of hashed context features for classes and for words within them.
-CLASS_ROWS, WORD_ROWS = 1 << 12, 1 << 14
+#: Rows of hashed context features, for each class of common words: those for classes and those for words within them.
+CLASS_ROWS, WORD_ROWS = 128, 512
 #: Each round learns from another part of the documents; all tasks' weights are averaged after it.
 ROUNDS = 2
-#: Tokens that are learnt from together, gradient steps for each such stretch, and their rate.
-LEARN_TOKENS, STEPS, RATE = 150_000, 4, 0.3
+#: Tokens for one update, and its rate.
+UPDATE_TOKENS, RATE = 4096, 0.3
 #: Distinct words that a task counts before it hands them on.
 COUNT_TOKENS = 4_000_000
 #: Stands for the end of a text, which is a token.  Its class is that of the other hashes that end alike.
 END = np.uint64(0xE4D << 5)
-#: The symbol before the first word.
-START = TOP_WORDS + REST
+
+
+def class_count(tokens: int) -> int:
+    """Classes of common words, and words in each: together a quarter of the root of the training tokens, if that is more.
+
+    The distinct words of a corpus grow about as fast, so the share of them that is
+    predicted one by one stays.
+    """
+    return max(LEAST_CLASSES, int(tokens**0.25 / 2))
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -80,20 +88,29 @@ class Vocabulary(NamedTuple):
 
     words: np.ndarray  # hashes of the common words, ascending
     counts: np.ndarray
-    symbols: np.ndarray  # below TOP_WORDS: class * CLASS_WORDS + place; above: the class among the rest
+    classes: int  # of common words, with as many words each
+    symbols: np.ndarray  # below `top`: class * classes + place; above: the class among the rest
     total: int  # training tokens
     distinct: int
     class_bias: np.ndarray
     word_bias: np.ndarray
     rest_mass: np.ndarray  # counts of each class among the rest, pseudo-counts included
 
+    @property
+    def top(self) -> int:
+        """The number of common words, which is also the first symbol of the rest."""
+        return self.classes**2
+
+    def class_of(self, symbols: np.ndarray) -> np.ndarray:
+        return np.where(symbols < self.top, symbols // self.classes, symbols - self.top + self.classes)
+
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Symbol and count of each token; the count of words not known here is 0."""
         if not len(self.words):
-            return (TOP_WORDS + (hashes & np.uint64(REST - 1))).astype(np.int64), np.zeros(len(hashes), np.int64)
+            return (self.top + (hashes & np.uint64(REST - 1))).astype(np.int64), np.zeros(len(hashes), np.int64)
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         known = self.words[at] == hashes
-        rest = (TOP_WORDS + (hashes & np.uint64(REST - 1)).astype(np.int64))
+        rest = self.top + (hashes & np.uint64(REST - 1)).astype(np.int64)
         return np.where(known, self.symbols[at], rest), np.where(known, self.counts[at], 0)
 
 
@@ -104,8 +121,9 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     words, seen = common.column("word").to_numpy().view(np.uint64), common.column("count").to_numpy()
     order = np.argsort(words)
     words, seen = words[order], seen[order]
-    symbols = TOP_WORDS + (words & np.uint64(REST - 1)).astype(np.int64)
-    top = np.lexsort((words, -seen))[:TOP_WORDS]
+    classes = class_count(total)
+    symbols = classes**2 + (words & np.uint64(REST - 1)).astype(np.int64)
+    top = np.lexsort((words, -seen))[: classes**2]
     symbols[top] = np.arange(len(top))
     by_class = counts.groupBy(F.col("word").bitwiseAND(F.lit(REST - 1)).alias("class")).agg(F.sum("count").alias("n"), F.count("*").alias("words"))
     mass = np.full(REST, PSEUDO_COUNT)
@@ -113,11 +131,11 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
         mass[row["class"]] += row["n"] + PSEUDO_COUNT * row["words"]
     np.subtract.at(mass, (words[top] & np.uint64(REST - 1)).astype(np.int64), seen[top] + PSEUDO_COUNT)
     mass = np.maximum(mass, PSEUDO_COUNT)
-    inside = np.full(TOP_WORDS, 1e-9)
+    inside = np.full(classes**2, 1e-9)
     inside[: len(top)] = seen[top]
-    inside = inside.reshape(CLASSES, CLASS_WORDS)
+    inside = inside.reshape(classes, classes)
     shares = np.concatenate([inside.sum(1), mass])
-    return Vocabulary(words, seen, symbols, total, distinct, np.log(shares / shares.sum()).astype(np.float32),
+    return Vocabulary(words, seen, classes, symbols, total, distinct, np.log(shares / shares.sum()).astype(np.float32),
                       np.log(inside / inside.sum(1, keepdims=True)).astype(np.float32), mass)
 
 
@@ -128,102 +146,94 @@ class Weights(NamedTuple):
     words: np.ndarray
 
 
-def no_weights() -> Weights:
-    return Weights(np.zeros((CLASS_ROWS, CLASSES + REST), np.float32), np.zeros((WORD_ROWS, CLASS_WORDS), np.float32))
-
-
-class Contexts(NamedTuple):
-    """What stands before each token."""
-
-    before: np.ndarray  # symbol of the word before
-    skipped: np.ndarray  # class of the word before that
-
-
-def class_of(symbols: np.ndarray) -> np.ndarray:
-    """The class of each symbol; `START` has one of its own."""
-    return np.where(symbols < TOP_WORDS, symbols // CLASS_WORDS, symbols - TOP_WORDS + CLASSES)
+def no_weights(known: Vocabulary) -> Weights:
+    n = known.classes
+    return Weights(np.zeros((CLASS_ROWS * n, n + REST), np.float32), np.zeros((WORD_ROWS * n, n), np.float32))
 
 
-def contexts(symbols: np.ndarray, ends: np.ndarray) -> Contexts:
-    within = places_within(ends)
-    one, two = (np.where(within >= back, np.roll(symbols, back), START) for back in (1, 2))
-    return Contexts(one, class_of(two))
+def contexts(known: Vocabulary, symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of each token's features: the word before, the one before that (a skip), and both."""
+    within, start = places_within(ends), known.top + REST
+    one, two = (np.where(within >= back, np.roll(symbols, back), start).astype(np.uint64) for back in (1, 2))
+    return mix(np.stack([one << np.uint64(2), two << np.uint64(2) | np.uint64(1), one << np.uint64(34) | two << np.uint64(2) | np.uint64(2)]))
 
 
-def class_features(found: np.ndarray) -> np.ndarray:
-    """Rows of the features of contexts, numbered as in `choices`: the word before, the class skipped to, and both."""
-    before, skipped = np.divmod(found.astype(np.uint64), np.uint64(CLASSES + REST + 1))
-    features = np.stack([before, (skipped + np.uint64(1)) << np.uint64(20), found.astype(np.uint64) + np.uint64(1 << 40)])
-    return (mix(features) % np.uint64(CLASS_ROWS)).astype(np.int64)
+def rows_of(features: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The row of each hash in a table, by its highest bits."""
+    return ((features >> np.uint64(32)) * np.uint64(len(table)) >> np.uint64(32)).astype(np.int64)
 
 
-def word_features(found: np.ndarray) -> np.ndarray:
-    """Rows of the features of words within a class: the word before."""
-    return (mix(found.astype(np.uint64)[None]) % np.uint64(WORD_ROWS)).astype(np.int64)
+def word_rows(features: np.ndarray, classes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    return rows_of(mix(features + classes.astype(np.uint64)), table)
 
 
-class Choices(NamedTuple):
-    """Choices that tokens stand for, and the distinct contexts in which they were made."""
+def exponentials(bias: np.ndarray, table: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Exponentials of all choices' scores for each column of feature ``rows``, and their sums."""
+    scores = table.take(rows[0], 0)
+    for row in rows[1:]:
+        scores += table.take(row, 0)
+    scores += bias
+    if scores.size and max(scores.max(), -scores.min()) > 40:  # their exponentials could leave the range of floats
+        scores -= scores.max(1, keepdims=True)
+    np.exp(scores, out=scores)
+    return scores, scores @ np.ones(scores.shape[1], np.float32)
 
-    contexts: np.ndarray
-    at: np.ndarray  # for each token, the place of its context
-    chosen: np.ndarray
 
+def log_chosen(bias: np.ndarray, table: np.ndarray, rows: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Log probability of each token's choice."""
+    scores, sums = exponentials(bias, table, rows)
+    return np.log(np.maximum(scores[np.arange(len(chosen)), chosen], np.finfo(np.float32).tiny) / sums)
 
-def choices(context: np.ndarray, chosen: np.ndarray, most: int) -> Choices:
-    """Groups tokens by context, a number below ``most``, so that each context is worked out once."""
-    place = np.zeros(most, np.int64)
-    place[context] = 1
-    distinct = np.flatnonzero(place)
-    place[distinct] = np.arange(len(distinct))
-    return Choices(distinct, place[context], chosen)
 
-
-def both_choices(symbols: np.ndarray, found: Contexts) -> tuple[Choices, Choices, np.ndarray]:
-    """The choice of a class for each token, the choice within it for the commonest words, and the places of these."""
-    classes, top = class_of(symbols), np.flatnonzero(symbols < TOP_WORDS)
-    of_class = choices(found.before * (CLASSES + REST + 1) + found.skipped, classes, (START + 1) * (CLASSES + REST + 1))
-    of_word = choices(found.before[top] * CLASSES + classes[top], symbols[top] % CLASS_WORDS, (START + 1) * CLASSES)
-    return of_class, of_word, top
-
-
-def log_softmax(bias: np.ndarray, table: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Log probabilities of all choices for each column of feature ``rows``."""
-    logits = bias + table[rows].sum(0)
-    logits -= logits.max(1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(1, keepdims=True))
-
-
-def log_probabilities(known: Vocabulary, weights: Weights, symbols: np.ndarray, found: Contexts) -> np.ndarray:
+def log_probabilities(known: Vocabulary, weights: Weights, symbols: np.ndarray, features: np.ndarray) -> np.ndarray:
     """Natural log of each token's class probability, times that of the word within it for the commonest words."""
-    of_class, of_word, top = both_choices(symbols, found)
-    out = log_softmax(known.class_bias, weights.classes, class_features(of_class.contexts))[of_class.at, of_class.chosen].astype(np.float64)
-    bias = known.word_bias[of_word.contexts % CLASSES]
-    out[top] += log_softmax(bias, weights.words, word_features(of_word.contexts))[of_word.at, of_word.chosen]
+    out = np.empty(len(symbols))
+    for a in range(0, len(symbols), UPDATE_TOKENS):
+        part, found = symbols[a : a + UPDATE_TOKENS], features[:, a : a + UPDATE_TOKENS]
+        classes, top = known.class_of(part), np.flatnonzero(part < known.top)
+        out[a : a + len(part)] = log_chosen(known.class_bias, weights.classes, rows_of(found, weights.classes), classes)
+        rows = word_rows(found[:, top], classes[top], weights.words)
+        out[a + top] += log_chosen(known.word_bias[classes[top]], weights.words, rows, part[top] % known.classes)
     return out
 
 
-def descend(bias: np.ndarray, table: np.ndarray, squares: np.ndarray, rows: np.ndarray, made: Choices) -> None:
-    """Gradient steps for some tokens, with a rate that falls for each feature as it is seen."""
-    width = table.shape[1]
-    seen = np.bincount(made.at * width + made.chosen, minlength=len(made.contexts) * width).reshape(-1, width).astype(np.float32)
-    total = seen.sum(1, keepdims=True)
-    for _ in range(STEPS):
-        slope = total * np.exp(log_softmax(bias, table, rows)) - seen
-        for row in rows:
-            seen_rows = choices(row, row, len(table))
-            cells = seen_rows.at[:, None] * width + np.arange(width)
-            at, sums = seen_rows.contexts, np.bincount(cells.ravel(), slope.ravel(), len(seen_rows.contexts) * width).reshape(-1, width)
-            squares[at] += (sums * sums).mean(1)
-            table[at] -= RATE * sums / np.sqrt(squares[at] + 1e-6)[:, None]
-
-
-def learn(known: Vocabulary, weights: Weights, squares: Weights, held: list[tuple[np.ndarray, Contexts]]) -> None:
-    """Updates ``weights`` with the symbols and contexts of some texts."""
-    found = Contexts(*map(np.concatenate, zip(*(x for _, x in held))))
-    of_class, of_word, _ = both_choices(np.concatenate([x for x, _ in held]), found)
-    descend(known.class_bias, weights.classes, squares.classes, class_features(of_class.contexts), of_class)
-    descend(known.word_bias[of_word.contexts % CLASSES], weights.words, squares.words, word_features(of_word.contexts), of_word)
+def sums_by_row(row: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct numbers in ``row`` and the sum of the ``values`` of each, added up in pairs."""
+    order = np.argsort(row)
+    row, values = row[order], values.take(order, 0)
+    starts = np.concatenate([[0], np.flatnonzero(row[1:] != row[:-1]) + 1])
+    sizes = np.diff(starts, append=len(row))
+    within = np.arange(len(row)) - np.repeat(starts, sizes)
+    after, step = np.repeat(sizes, sizes) - within, 1
+    left = np.flatnonzero((after > 1) & (within % 2 == 0))
+    while len(left):
+        values[left] += values.take(left + step, 0)
+        step *= 2
+        left = left[(after[left] > step) & (within[left] % (2 * step) == 0)]
+    return row[starts], values.take(starts, 0)
+
+
+def update(bias: np.ndarray, table: np.ndarray, squares: np.ndarray, rows: np.ndarray, target: np.ndarray) -> None:
+    """One gradient step on the features of some tokens, with a rate that falls for each feature as it is seen."""
+    slope, sums = exponentials(bias, table, rows)
+    slope /= sums[:, None]
+    slope[np.arange(len(target)), target] -= 1
+    for row in rows:
+        at, sums = sums_by_row(row, slope)
+        squares[at] += np.einsum("ij,ij->i", sums, sums) / table.shape[1]
+        sums *= (RATE / np.sqrt(squares[at] + 1e-6))[:, None]
+        table[at] -= sums
+
+
+def learn(known: Vocabulary, weights: Weights, squares: Weights, symbols: np.ndarray, features: np.ndarray) -> None:
+    """Updates ``weights`` with some tokens, in steps of `UPDATE_TOKENS`."""
+    for a in range(0, len(symbols), UPDATE_TOKENS):
+        part, found = symbols[a : a + UPDATE_TOKENS], features[:, a : a + UPDATE_TOKENS]
+        classes, top = known.class_of(part), np.flatnonzero(part < known.top)
+        update(known.class_bias, weights.classes, squares.classes, rows_of(found, weights.classes), classes)
+        if len(top):
+            rows = word_rows(found[:, top], classes[top], weights.words)
+            update(known.word_bias[classes[top]], weights.words, squares.words, rows, part[top] % known.classes)
 
 
 def train_round(docs: DataFrame, known: Vocabulary, weights: Weights) -> Weights:
@@ -236,18 +246,12 @@ def train_round(docs: DataFrame, known: Vocabulary, weights: Weights) -> Weights
     def learn_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, seen = Weights(*(w.copy() for w in weights)), 0
         squares = Weights(*(np.zeros(len(w), np.float32) for w in weights))
-        held: list[tuple[np.ndarray, Contexts]] = []
-        for batch in chain(batches, [None]):
-            for a, b in chunks(batch.column(0)) if batch else []:
+        for batch in batches:
+            for a, b in chunks(batch.column(0)):
                 hashes, ends = tokens(batch.column(0).slice(a, b - a))
                 symbols, _ = known.find(hashes)
-                held.append((symbols, contexts(symbols, ends)))
+                learn(known, own, squares, symbols, contexts(known, symbols, ends))
                 seen += len(hashes)
-                if sum(len(x) for x, _ in held) >= LEARN_TOKENS:
-                    learn(known, own, squares, held)
-                    held = []
-            if batch is None and held:
-                learn(known, own, squares, held)
         if seen:
             parts = np.array_split(np.concatenate([w.ravel() for w in own]), slices)
             yield pa.record_batch([pa.array(range(slices), pa.int32()), pa.array([float(seen)] * slices), pa.array([p.tobytes() for p in parts])],
@@ -285,7 +289,8 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
     """
     training = docs.where(learns)
     counts = written(count_tokens(training), "word-counts")
-    known, weights = vocabulary(counts), no_weights()
+    known = vocabulary(counts)
+    weights = no_weights(known)
     for i in range(ROUNDS):
         share = F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == i
         weights = train_round(training.where(share), known, weights)
@@ -296,9 +301,9 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
             for a, b in chunks(batch.column(1)):
                 hashes, ends = tokens(batch.column(1).slice(a, b - a))
                 symbols, seen = known.find(hashes)
-                rest = symbols >= TOP_WORDS
-                model = log_probabilities(known, weights, symbols, contexts(symbols, ends)) / np.log(10)
-                model[rest] -= np.log10(known.rest_mass[symbols[rest] - TOP_WORDS])
+                rest = symbols >= known.top
+                model = log_probabilities(known, weights, symbols, contexts(known, symbols, ends)) / np.log(10)
+                model[rest] -= np.log10(known.rest_mass[symbols[rest] - known.top])
                 # Of words not known here, the logarithm of their count is still missing.
                 count_part = np.where(seen > 0, np.log10(seen + PSEUDO_COUNT), 0.0)
                 text = np.repeat(np.arange(b - a), np.diff(ends, prepend=0))

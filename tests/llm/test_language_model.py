@@ -49,18 +49,38 @@ def test_context_helps_on_held_out_texts(spark):
     assert sums[0] > 0.6 * sums[1]  # both are negative
 
 
+def test_the_word_before_the_last_helps_too(spark):
+    """Two chains of words take turns, so only the word before the last says what comes next."""
+    rng = random.Random(4)
+    follows = dict(zip("abcdefghijklmnopqrst", rng.sample("abcdefghijklmnopqrst", 20)))
+    rows = []
+    for i in range(400):
+        text = rng.choices("abcdefghijklmnopqrst", k=2)
+        while len(text) < 60:
+            text.append(follows[text[-2]])
+        rows.append((i, " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    sums = lm.score_texts(docs, F.col("doc_id") % 10 > 0).where("doc_id % 10 = 0").agg(F.sum("score"), F.sum("base_score")).first()
+    assert sums[0] > 0.6 * sums[1]  # both are negative
+
+
+def test_more_tokens_give_more_common_words_and_features():
+    counts = [lm.class_count(n) for n in (0, 10**6, 10**8, 10**10)]
+    assert counts[0] == counts[1] == 32 < counts[2] < counts[3]
+
+
 def test_probabilities_add_up_to_one(spark):
     """After any context, all known words, the end and one unseen word in each class share the whole."""
     text = " ".join(f"w{i % 1500}" for i in range(9000)) + " " + " ".join(f"{chr(97 + i % 26)}{i}" for i in range(3000))
     counts = lm.count_tokens(spark.createDataFrame([(text,)], "text string"))
     known = lm.vocabulary(counts)
     rng = np.random.default_rng(1)
-    weights = lm.Weights(*(rng.normal(size=w.shape).astype(np.float32) for w in lm.no_weights()))
+    weights = lm.Weights(*(rng.normal(size=w.shape).astype(np.float32) for w in lm.no_weights(known)))
     before, _ = lm.tokens(pa.array(["w1 w2"]))
-    found = lm.contexts(np.append(known.find(before[:2])[0], 0), np.array([3]))
-    symbols = np.concatenate([known.symbols, lm.TOP_WORDS + np.arange(lm.REST)])
+    found = lm.contexts(known, np.append(known.find(before[:2])[0], 0), np.array([3]))
+    symbols = np.concatenate([known.symbols, known.top + np.arange(lm.REST)])
     seen = np.concatenate([known.counts, np.zeros(lm.REST)])
-    logs = lm.log_probabilities(known, weights, symbols, lm.Contexts(*(np.repeat(x[2:], len(symbols)) for x in found)))
-    rest = symbols >= lm.TOP_WORDS
-    logs[rest] += np.log((seen[rest] + lm.PSEUDO_COUNT) / known.rest_mass[symbols[rest] - lm.TOP_WORDS])
+    logs = lm.log_probabilities(known, weights, symbols, np.repeat(found[:, 2:], len(symbols), 1))
+    rest = symbols >= known.top
+    logs[rest] += np.log((seen[rest] + lm.PSEUDO_COUNT) / known.rest_mass[symbols[rest] - known.top])
     assert math.isclose(np.exp(logs).sum(), 1, rel_tol=1e-3)
