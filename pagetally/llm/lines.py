@@ -1,21 +1,23 @@
 """Dropping lines whose template recurs across documents.
 
 A line's place in the template tree is its number of words and its first
-`LEADING` words.  There it stands under the templates that it fits: its words
-with variable fields (words that hold a digit) left open and, if it is long
-enough, the same with one more fifth of the other words open.  Two lines with a
-template in common therefore agree in about four fifths of their words or more.
-Templates are found by hash, so no group of lines ever meets in one place.
+`LEADING` words.  There it meets the lines that share at least one fifth of its
+other words, and is compared with them word by word: lines are alike if most of
+their words are equal, wherever the others stand.  Words that hold a digit are
+variable fields; they never count as equal, so lines of figures are alike only
+if they are the same.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from pagetally.llm.hashing import chunks, hash_words, mix, multipliers, places_within
@@ -23,8 +25,8 @@ from pagetally.llm.scratch import written
 
 LEADING = 2
 FIELDS = 5
-#: Lines with fewer words have no template with further open words.
-OPEN_WORDS = 12
+#: Lines are alike if so much of their words without digits, and at least half of all and two words, are equal.
+EQUAL_SHARE, EQUAL_WORDS = 0.6, 2
 #: A template recurs if its words in documents after the first add up to this number.
 REPEATED_WORDS = 10
 #: Stands for a variable field.
@@ -33,30 +35,81 @@ DIGITS = np.zeros(256, np.uint8)
 DIGITS[0x30:0x3A] = 1
 
 
-def line_templates(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The id of each line (0 without words), its number of words, and all templates with the place of their line."""
+class Lines(NamedTuple):
+    """The words of some lines."""
+
+    ids: np.ndarray  # of each line; 0 without words
+    ends: np.ndarray  # for each line, the number of words up to its end
+    hashes: np.ndarray  # of all words, each made to depend on its place
+    fixed: np.ndarray  # whether a word holds no digit
+
+
+def parse_lines(lines: pa.Array) -> Lines:
     words = hash_words(lines)
     counts, within = np.diff(words.ends, prepend=0), places_within(words.ends)
-    filled = np.flatnonzero(counts)
-    own = np.zeros(len(lines), np.uint64)
+    filled, own = np.flatnonzero(counts), np.zeros(len(lines), np.uint64)
     if not len(filled):
-        return own, counts, own[:0], filled
-    starts, salt = (words.ends - counts)[filled], multipliers(within)
-    own[filled] = mix(np.add.reduceat(words.hashes * salt, starts) + counts[filled].astype(np.uint64))
-    variable = np.bitwise_or.reduceat(DIGITS[words.data], words.places) > 0
-    values = np.where(variable, VARIABLE, words.hashes) * salt
-    whole = np.add.reduceat(values, starts) + counts[filled].astype(np.uint64)
-    templates, at = [mix(whole)], [filled]
-    long = np.flatnonzero(counts[filled] >= OPEN_WORDS)
-    if len(long):
-        rest = counts[filled[long]] - LEADING
-        cuts = starts[long, None] + LEADING + rest[:, None] * np.arange(FIELDS + 1) // FIELDS
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(values)])
-        for field in range(FIELDS):
-            opened = sums[cuts[:, field + 1]] - sums[cuts[:, field]]
-            templates.append(mix(whole[long] - opened + VARIABLE * np.uint64(field + 1)))
-            at.append(filled[long])
-    return own, counts, np.concatenate(templates), np.concatenate(at)
+        return Lines(own, words.ends, words.hashes, np.zeros(0, bool))
+    hashes = words.hashes * multipliers(within)
+    own[filled] = mix(np.add.reduceat(hashes, (words.ends - counts)[filled]) + counts[filled].astype(np.uint64))
+    return Lines(own, words.ends, hashes, np.bitwise_or.reduceat(DIGITS[words.data], words.places) == 0)
+
+
+def meeting_places(lines: Lines) -> tuple[np.ndarray, np.ndarray]:
+    """Where lines meet those that may be like them, and the place of each one's line.
+
+    That is once for each fifth that holds a fixed word; lines with too few fixed words meet only their equals.
+    """
+    counts = np.diff(lines.ends, prepend=0)
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(np.where(lines.fixed, lines.hashes, VARIABLE))])
+    fixed = np.concatenate([[0], np.cumsum(lines.fixed)])
+    starts = lines.ends - counts
+    known = fixed[lines.ends] - fixed[starts]
+    open_ = np.flatnonzero((counts > LEADING) & (known >= EQUAL_WORDS) & (2 * known >= counts))
+    first, rest = starts[open_] + LEADING, counts[open_] - LEADING
+    leaf = mix(sums[first] - sums[starts[open_]] + counts[open_].astype(np.uint64))
+    places, at = [], []
+    for field in range(FIELDS):
+        a, b = (first + rest * i // FIELDS for i in (field, field + 1))
+        held = np.flatnonzero(fixed[b] > fixed[a])
+        places.append(mix(leaf + mix(sums[b] - sums[a] + np.uint64(field)))[held])
+        at.append(open_[held])
+    # A line whose only fixed words are the leading ones has no such fifth.
+    alone = np.setdiff1d(np.flatnonzero(counts), np.concatenate(at))
+    return np.concatenate([*places, lines.ids[alone]]), np.concatenate([*at, alone])
+
+
+def recurring_in_places(place: np.ndarray, doc: np.ndarray, line: np.ndarray, words: pa.Array, repeated_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows whose line recurs, and for each the row of the first line that is like it.
+
+    Rows are in order of their meeting place and document.  In all places at once,
+    the first row left takes out all that are like it, until none is left.
+    """
+    ends = np.cumsum(pc.binary_length(words).to_numpy(zero_copy_only=False).astype(np.int64))
+    counts = np.diff(ends, prepend=0)
+    codes = np.frombuffer(b"".join(words.to_pylist()), np.uint8)
+    found, firsts, left = [np.empty(0, np.int64)], [np.empty(0, np.int64)], np.arange(len(place))
+    while len(left):
+        starts = np.flatnonzero(np.concatenate([[True], place[left[1:]] != place[left[:-1]]]))
+        sizes = np.diff(starts, append=len(left))
+        left, sizes = left[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
+        if not len(left):
+            break
+        group = np.repeat(np.arange(len(sizes)), sizes)
+        lead = left[np.cumsum(sizes) - sizes][group]
+        n, upto = counts[left], np.cumsum(counts[left])
+        within = places_within(upto)
+        one, other = (codes[np.repeat((ends - counts)[rows], n) + within] for rows in (left, lead))
+        equal = np.add.reduceat((one == other) & (one > 0), upto - n, dtype=np.int64)
+        either = np.add.reduceat((one > 0) | (other > 0), upto - n, dtype=np.int64)
+        alike = (equal >= EQUAL_SHARE * either) & (equal >= EQUAL_WORDS) & (2 * equal >= n) | (line[left] == line[lead])
+        rows, of = left[alike], group[alike]
+        new = np.concatenate([[True], (doc[rows[1:]] != doc[rows[:-1]]) | (of[1:] != of[:-1])])
+        recurs = ((np.bincount(of[new]) - 1)[of] * counts[rows]) >= repeated_words
+        found.append(rows[recurs])
+        firsts.append(lead[alike][recurs])
+        left = left[~alike]
+    return np.concatenate(found), np.concatenate(firsts)
 
 
 def split_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -77,23 +130,50 @@ def recurring_lines(docs: DataFrame, repeated_words: int) -> DataFrame:
         for batch in batches:
             for a, b in chunks(batch.column(1)):
                 lines, text = split_lines(batch.column(1).slice(a, b - a))
-                own, counts, templates, at = line_templates(lines)
-                _, once = np.unique(in_text(templates + np.uint64(3) * own[at], text[at]), return_index=True)
-                at, templates = at[once], templates[once]
-                # A document counts once for each template, however many of its lines fit it.
-                held = np.zeros(len(at), np.int32)
-                held[np.unique(in_text(templates, text[at]), return_index=True)[1]] = 1
+                parsed = parse_lines(lines)
+                once = np.unique(in_text(parsed.ids, text), return_index=True)[1]
+                once = once[parsed.ids[once] != 0]
+                # One byte for each word, 0 for a variable field, tells nearly all different words apart.
+                codes = np.where(parsed.fixed, parsed.hashes >> np.uint64(32), np.uint64(0)) % np.uint64(255) + parsed.fixed
+                words = pa.Array.from_buffers(pa.large_binary(), len(lines), [
+                    None, pa.py_buffer(np.concatenate([[0], parsed.ends]).astype(np.int64)), pa.py_buffer(codes.astype(np.uint8))])
+                places, at = meeting_places(parsed)
+                order = np.argsort(at, kind="stable")
+                upto = np.concatenate([[0], np.cumsum(np.bincount(at, minlength=len(lines)))])
+                met = pa.ListArray.from_arrays(pa.array(upto.astype(np.int32)), pa.array(places[order].view(np.int64)))
                 yield pa.record_batch(
-                    [batch.column(0).take(pa.array(a + text[at])), pa.array(own[at].view(np.int64)), pa.array(held),
-                     pa.array(counts[at].astype(np.int32)), pa.array(templates.view(np.int64))],
-                    names=["doc_id", "line", "held", "words", "template"])
+                    [batch.column(0).take(pa.array(a + text[once])), pa.array(parsed.ids[once].view(np.int64)),
+                     words.take(pa.array(once)).cast(pa.binary()), met.take(pa.array(once))], names=["doc_id", "line", "words", "places"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in chain(batches, [None]):
+            if batch is not None and batch.num_rows:
+                held.append(batch)
+                # The last place may go on in the next batch.
+                if held[0].column(0)[0] == batch.column(0)[-1]:
+                    continue
+            if not held or batch is not None and not batch.num_rows:
+                continue
+            rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+            place = rows.column(0).to_numpy()
+            done = len(place) if batch is None else int(np.searchsorted(place, place[-1]))
+            held = [rows.slice(done)] if done < len(place) else []
+            part = rows.slice(0, done)
+            ids = part.column(1).to_numpy(zero_copy_only=False)
+            found, first = recurring_in_places(place[:done], ids, part.column(2).to_numpy(), part.column(3), repeated_words)
+            yield pa.record_batch([part.column(2).take(pa.array(found)), part.column(1).take(pa.array(first))], names=["line", "first"])
 
     rows = docs.where("doc_id is not null").select("doc_id", "text")
     kind = rows.schema["doc_id"].dataType.simpleString()
-    fitted = written(rows.mapInArrow(parse, f"doc_id {kind}, line long, held int, words int, template long"), "templates")
-    holders = fitted.groupBy("template").agg(F.sum("held").alias("holders"), F.min("doc_id").alias("first"), F.max("words").alias("words"))
-    recurring = holders.where((F.col("holders") - 1) * F.col("words") >= repeated_words).select("template", "first")
-    later = fitted.select("doc_id", "line", "template").join(recurring, "template").where("doc_id > first")
+    parsed = written(rows.mapInArrow(parse, f"doc_id {kind}, line long, words binary, places array<long>"), "lines")
+    # So many documents are enough to tell that a line recurs, however common it is.
+    place_in_line = F.row_number().over(Window.partitionBy("line").orderBy("doc_id"))
+    few = parsed.withColumn("nth", place_in_line).where(F.col("nth") <= max(2, repeated_words + 1))
+    met = few.select(F.explode("places").alias("place"), "doc_id", "line", "words")
+    compared = met.repartition("place").sortWithinPartitions("place", "doc_id", "line").mapInArrow(compare, f"line long, first {kind}")
+    recurring = compared.groupBy("line").agg(F.min("first").alias("first"))
+    later = parsed.select("doc_id", "line").join(recurring, "line").where("doc_id > first")
     return later.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 
 
@@ -104,7 +184,7 @@ def without_lines(texts: pa.Array, dropped: pa.Array) -> pa.Array:
     for a, b in chunks(texts):
         part, ids = texts.slice(a, b - a), dropped.slice(a, b - a)
         lines, text = split_lines(part)
-        own = line_templates(lines)[0]
+        own = parse_lines(lines).ids
         of = np.repeat(np.arange(len(part)), ids.value_lengths().fill_null(0).to_numpy())
         gone = np.isin(in_text(own, text), in_text(ids.flatten().to_numpy().view(np.uint64), of))
         left = lines.filter(pa.array(~gone))
@@ -122,9 +202,9 @@ def drop_recurring_lines(docs: DataFrame, repeated_words: int = REPEATED_WORDS)
     """``docs`` without the lines whose template recurs, and ``dropped_lines``, their number in each document.
 
     A line stays in the document with the smallest ``doc_id`` that holds its
-    template, so nothing is lost from the corpus; ``repeated_words`` says how
-    many words must be saved for a template to count, which protects short lines
-    that are alike by chance.  Blank lines stay.  A document whose every line
+    template, so nothing is lost from the corpus.  ``repeated_words`` says
+    how many words must be saved for a template to count, which protects short
+    lines that are alike by chance.  Blank lines stay.  A document whose every line
     goes stays with an empty text; null texts and rows without an id stay as
     they are.  Rows that share an id count as one document where their lines are
     compared.

@@ -43,3 +43,10 @@ def test_repeated_rows_and_missing_ids(spark):
     found = drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.text or "", r.dropped_lines) for r in found) == [
         (0, BOILERPLATE, 0), (1, BOILERPLATE, 0), (1, BOILERPLATE, 0), (2, "", 0), (2, "", 1)]
+
+
+def test_figures_are_no_template(spark):
+    """Rows of numbers, years and prices stay unless they are the same."""
+    rows = [(i, f"{' '.join(str(i * 37 + k) for k in range(10))}\n{1990 + i}\nRevenue {i}00\n1 2 3 4 5 6 7 8 9 10") for i in range(15)]
+    found = cleaned(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found == {i: (text if i == 0 else text.rpartition("\n")[0], int(i > 0)) for i, text in rows}
