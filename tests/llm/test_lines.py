@@ -50,3 +50,11 @@ def test_figures_are_no_template(spark):
     rows = [(i, f"{' '.join(str(i * 37 + k) for k in range(10))}\n{1990 + i}\nRevenue {i}00\n1 2 3 4 5 6 7 8 9 10") for i in range(15)]
     found = cleaned(spark.createDataFrame(rows, "doc_id long, text string"))
     assert found == {i: (text if i == 0 else text.rpartition("\n")[0], int(i > 0)) for i, text in rows}
+
+
+def test_several_words_may_vary(spark):
+    long = "The weekly letter from {} is sent to all readers in {} and may be shared with friends of {} at any time"
+    names = ["Alice", "Bob", "Carol", "Dave", "Erin"]
+    rows = [(i, f"Posted by {name} in {name}ville\n{long.format(name, name + 'ton', name + 'a')}\n{name} wrote this.") for i, name in enumerate(names)]
+    found = cleaned(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found == {i: (text if i == 0 else text.rpartition("\n")[2], 2 * (i > 0)) for i, text in rows}
