@@ -201,8 +201,9 @@ def without_lines(texts: pa.Array, dropped: pa.Array) -> pa.Array:
 def drop_recurring_lines(docs: DataFrame, repeated_words: int = REPEATED_WORDS) -> DataFrame:
     """``docs`` without the lines whose template recurs, and ``dropped_lines``, their number in each document.
 
-    A line stays in the document with the smallest ``doc_id`` that holds its
-    template, so nothing is lost from the corpus.  ``repeated_words`` says
+    A line goes if a document with a smaller ``doc_id`` holds one like it, even if
+    that one goes because of a third.  So of lines that are linked by likeness,
+    directly or by way of others, the first always stays.  ``repeated_words`` says
     how many words must be saved for a template to count, which protects short
     lines that are alike by chance.  Blank lines stay.  A document whose every line
     goes stays with an empty text; null texts and rows without an id stay as

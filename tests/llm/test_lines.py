@@ -58,3 +58,10 @@ def test_several_words_may_vary(spark):
     rows = [(i, f"Posted by {name} in {name}ville\n{long.format(name, name + 'ton', name + 'a')}\n{name} wrote this.") for i, name in enumerate(names)]
     found = cleaned(spark.createDataFrame(rows, "doc_id long, text string"))
     assert found == {i: (text if i == 0 else text.rpartition("\n")[2], 2 * (i > 0)) for i, text in rows}
+
+
+def test_the_first_of_linked_lines_stays(spark):
+    """The third line is like the second, which is like the first."""
+    words = "one two three four five six seven eight nine ten".split()
+    rows = [(i, " ".join(words[: 10 - 3 * i] + [w + "x" for w in words[10 - 3 * i :]])) for i in range(3)]
+    assert cleaned(spark.createDataFrame(rows, "doc_id long, text string")) == {0: (rows[0][1], 0), 1: ("", 1), 2: ("", 1)}
