@@ -28,6 +28,11 @@ BYTE_CHARACTERS = {
 ROWS_AT_ONCE = 1000
 
 
+def plain_name(token: dict) -> bool:
+    """Whether an added token is found alike in a whole text and in its pieces: a name in angle brackets, without spaces."""
+    return bool(re.fullmatch(r"<\S*>", token["content"])) and not any(token.get(x) for x in ("single_word", "lstrip", "rstrip"))
+
+
 class TextEncoder:
     """Encodes whole texts with one tokenizer file; ids come as little-endian unsigned 32-bit bytes.
 
@@ -35,12 +40,12 @@ class TextEncoder:
     piece at a single space between two visible characters.  Texts are cut
     there, and the ids of each piece are remembered, which is many times faster
     than encoding every text anew and gives the same ids.  Other tokenizers
-    encode each text in one go.
+    encode each text in one go.  A special token's name in a text, such as
+    ``<|endoftext|>``, becomes that token's single id, as is the tokenizer's default.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         with open(path, encoding="utf-8") as file:
             described = json.load(file)
         splitter = described.get("pre_tokenizer") or {}
@@ -50,6 +55,7 @@ class TextEncoder:
             and not splitter.get("add_prefix_space", True)
             and not described.get("normalizer")
             and not described["model"].get("ignore_merges")
+            and all(map(plain_name, described.get("added_tokens") or []))
         )
         self.known: dict[str, bytes] = {}
 

@@ -13,7 +13,6 @@ def test_documents_come_back_from_the_files(spark, odd_docs, tokenizer_path, tmp
     path = f"{prefix}{tmp}/tokens"
     manifest = write_token_files(odd_docs.repartition(3), path, tokenizer_path)
     tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.encode_special_tokens = True
     rows = sorted(read_token_files(spark, path).collect(), key=lambda r: r.start)
     assert [r.doc_id for r in rows] == list(range(len(ODD_TEXTS)))
     start = 0
