@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from pagetally.llm.scratch import written
+
 #: Stretches into which each source's random keys are dealt.  Each is summed and numbered by itself.
 STRETCHES = 4096
 SEED = 7
@@ -34,12 +36,12 @@ def source_targets(sizes: DataFrame, weights: list[float], max_epochs: float, bu
 
 
 def mix_sources(
-    docs: DataFrame, size: Column, weights: list[float] = [5, 2, 1], max_epochs: float = 3, seed: int = SEED
+    docs: DataFrame, size: Column, weights: list[float] = [5, 2, 1], max_epochs: float = 3, seed: int = SEED, carried: list[str] = []
 ) -> DataFrame:
     """How much of each document a mix takes so that every source meets its target.
 
-    Returns ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and
-    ``taken``.  Each source's documents stand in the order of a random key made
+    Returns ``doc_id``, ``source``, ``size``, ``source_size``, ``target``,
+    ``taken`` and the ``carried`` columns of ``docs``.  Each source's documents stand in the order of a random key made
     from their id.  The mix takes the whole source as often as its target
     holds it, then documents in that order until the rest of the target is
     used up, to the word: the last document is taken in part.  The same input
@@ -52,7 +54,7 @@ def mix_sources(
     tasks.
     """
     key = F.xxhash64(F.lit(seed), "doc_id")
-    rows = docs.select("doc_id", "source", F.coalesce(size, F.lit(0)).cast("long").alias("size")).withColumns(
+    rows = docs.select("doc_id", "source", F.coalesce(size, F.lit(0)).cast("long").alias("size"), *carried).withColumns(
         {"key": key, "stretch": F.pmod(F.shiftrightunsigned(key, 40), F.lit(STRETCHES)).cast("int")}
     )
     stretches = rows.groupBy("source", "stretch").agg(F.sum("size").alias("stretch_size"))
@@ -62,14 +64,14 @@ def mix_sources(
     starts = starts.join(targets, starts["source"].eqNullSafe(targets["source"])).select(
         starts["source"].alias("of"), F.col("stretch").alias("at"), "start", "source_size", "target"
     )
-    by_key = Window.partitionBy("source", "stretch").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    by_key = Window.partitionBy("source", "stretch").orderBy("key", "doc_id", "size", *carried).rowsBetween(Window.unboundedPreceding, -1)
     ordered = rows.withColumn("before", F.coalesce(F.sum("size").over(by_key), F.lit(0)))
     placed = ordered.join(starts, ordered["source"].eqNullSafe(starts["of"]) & (ordered["stretch"] == starts["at"]))
     budget = F.round("target").cast("long")
     epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0).cast("long")
     rest = budget - epochs * F.col("source_size") - F.col("start") - F.col("before")
     taken = epochs * F.col("size") + F.greatest(F.lit(0), F.least("size", rest))
-    return placed.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"))
+    return placed.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"), *carried)
 
 
 def mixed_documents(docs: DataFrame, size: Column, weights: list[float] = [5, 2, 1], max_epochs: float = 3) -> DataFrame:
@@ -77,9 +79,13 @@ def mixed_documents(docs: DataFrame, size: Column, weights: list[float] = [5, 2,
 
     A document repeated over several passes is repeated as a row; one that is
     not taken is gone.  Documents without words take no budget and stay once.
-    Each source's words are within one document of its target.
+    Each source's words are within one document of its target.  Rows that repeat a
+    ``doc_id``, or have none, are taken each by itself.
     """
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"), size.alias("size"))
+    rows = written(numbered, "numbered")
+    sizes = rows.select("row", "doc.doc_id", "doc.source", "size")
     times = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(1).cast("int")
-    copies = mix_sources(docs, size, weights, max_epochs).where(times > 0).select(F.col("doc_id").alias("taken_id"), times.alias("times"))
-    repeated = docs.join(copies, docs["doc_id"] == copies["taken_id"])
-    return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))).select(*[docs[c] for c in docs.columns])
+    copies = mix_sources(sizes, F.col("size"), weights, max_epochs, carried=["row"]).where(times > 0).select("row", times.alias("times"))
+    repeated = rows.join(copies, "row")
+    return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))).select("doc.*")

@@ -163,6 +163,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
 
 
 def keep_one_each(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """``docs`` with one document of each component of near copies: the one with the smallest ``doc_id``."""
-    first = near_duplicates(docs, shingle_words, max_distance).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """``docs`` with one row of each component of near copies: the one with the smallest ``doc_id``.
+
+    A row without an id stays only if no near copy has one.  Of rows that repeat an
+    id, or have none, one is kept for each component.
+    """
+    rows = written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
+    by_id = F.struct(F.col("doc.doc_id").isNull().alias("missing"), F.col("doc.doc_id").alias("id"), "row")
+    found = near_duplicates(rows.select(by_id.alias("doc_id"), "doc.text"), shingle_words, max_distance)
+    first = found.where("doc_id = component_id").select("doc_id.row")
+    return rows.join(first, "row", "left_semi").select("doc.*")

@@ -60,3 +60,9 @@ def test_mixed_documents_are_whole_and_repeat(spark, odd_docs):
     times = {r.doc_id: r["count"] for r in mixed.groupBy("doc_id").count().collect()}
     for r in mix_sources(odd_docs, size).collect():
         assert times.get(r.doc_id, 0) == (int(r.taken / r.size + 0.5) if r.size else 1)
+
+
+def test_rows_with_repeated_ids_or_none_are_taken_each_by_itself(spark):
+    rows = [(None, "a", "one"), (None, "a", "two"), (1, "a", "three"), (1, "a", "four"), (1, "a", "five")]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    assert sorted(map(tuple, mixed_documents(docs, word_count(F.col("text"))).collect()), key=str) == sorted(rows, key=str)

@@ -75,3 +75,11 @@ def test_components_of_any_graph(spark, links):
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     both = {*links, *[(b, a) for a, b in links]}
     assert found == smallest_reachable(sorted({n for pair in links for n in pair}), lambda a, b: (a, b) in both)
+
+
+def test_one_row_stays_whatever_its_id(spark):
+    """Rows with repeated ids or none: copies go, other texts stay."""
+    rows = [(None, "a text of its own without an id"), (None, "the same words twice"), (1, "the same words twice"), (1, "the same words twice"),
+            (2, "another text that two rows hold"), (2, "yet one more that shares its id only")]
+    kept = keep_one_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[2], rows[4], rows[5]], key=str)
