@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from pagetally.llm import language_model, lines, mixing, neighbours, packing, products, quality, sharding, simhash, tokenfiles
+from pagetally.llm import chat, divergence, language_model, lines, mixing, neighbours, packing, products, quality, resampling, sharding, simhash, tokenfiles
+from pagetally.llm.scratch import written
 from pagetally.llm.words import id_remainder, word_count
 from pagetally.session import new_scratch_path
 
@@ -90,3 +91,35 @@ def byte_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Shard and slot of every document in 40 shards of nearly equal bytes."""
     rows = sharding.shard_documents(documents(spark, sf_dir), shards=40)
     return rows.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Distance of the sources of each language by their words, and the ten words that most set each source apart."""
+    return divergence.audit_sources(documents(spark, sf_dir))
+
+
+def resampled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The twentieth of all documents drawn for their likeness to the benchmark texts, ranked, and the scores of the others."""
+    target = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return resampling.resample(documents(spark, sf_dir), target, percent=5).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Formats conversations, then sums up per conversation what the written windows hold: its turns and the texts to learn from."""
+    windows = chat.read_windows(written(chat.format_conversations(turns), "chat"))
+    parts = windows.select(
+        "conv_id",
+        F.struct(
+            "window",
+            F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "").alias("turns"),
+            F.array_join("targets", "").alias("targets"),
+        ).alias("part"),
+        F.size("turns").alias("n_turns"), F.length("text").alias("chars"),
+    )
+    gathered = parts.groupBy("conv_id").agg(
+        F.sum("n_turns").alias("n_turns"), F.sum("chars").alias("formatted_chars"), F.array_sort(F.collect_list("part")).alias("parts"))
+    turns_text, targets = F.array_join("parts.turns", ""), F.array_join("parts.targets", "")
+    return gathered.select(
+        "conv_id", "n_turns", F.sha2(turns_text.cast("binary"), 256).alias("turns_sha256"), F.length(targets).cast("long").alias("loss_chars"),
+        F.sha2(targets.cast("binary"), 256).alias("loss_sha256"), "formatted_chars",
+    )
