@@ -2,6 +2,7 @@
 
 from pagetally.functions.hours import (
     hour_label,
+    hour_label_from_clean_file,
     hour_label_from_file,
     is_page_dump,
     next_hour_label,
@@ -21,6 +22,7 @@ __all__ = [
     "EXCLUDED_WORDS",
     "contains_any",
     "hour_label",
+    "hour_label_from_clean_file",
     "hour_label_from_file",
     "is_int64",
     "is_page_dump",

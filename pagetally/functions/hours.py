@@ -27,6 +27,18 @@ def hour_label_from_file(file_name: Column) -> Column:
     return F.regexp_replace(file_name, PAGE_DUMP_NAME, "$1/$2/$3-$4")
 
 
+# Path of a clean CSV file, named after its dump or in a folder of its hour: the run's folders before it don't matter.
+CLEAN_FILE_PATH = (
+    r"^(?:.*/)?(?:pagecounts-([0-9]{4})([0-9]{2})([0-9]{2})-([0-9]{2})[0-9]{4}"
+    r"|hour=([0-9]{4})([0-9]{2})([0-9]{2})([0-9]{2})/[^/]*)\.csv$"
+)
+
+
+def hour_label_from_clean_file(path: Column) -> Column:
+    """``run-1/pagecounts-20120102-020001.csv`` and ``run-2/hour=2012010202/part-0.csv`` -> ``2012/01/02-02``; null for other files."""
+    return F.when(path.rlike(CLEAN_FILE_PATH), F.regexp_replace(path, CLEAN_FILE_PATH, "$1$5/$2$6/$3$7-$4$8"))
+
+
 # An hour label with optional zero padding: year/month/day-hour.
 HOUR_LABEL_PARTS = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})-([0-9]{1,2})$"
 

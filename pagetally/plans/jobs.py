@@ -8,6 +8,8 @@ of what was dropped costs no second pass over the input.
 
 from __future__ import annotations
 
+import logging
+import uuid
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -15,11 +17,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pagetally.functions import hour_label_from_file
-from pagetally.operators import change, clean, facts, languages, ranking
+from pagetally.operators import change, clean, daily, facts, languages, ranking
 from pagetally.plans import sinks, tables
+from pagetally.schemas import CLEAN_COLUMNS
 from pagetally.session import setting
-from pagetally.sources import cleancsv, dumps, fetch
+from pagetally.sources import cleancsv, cleanfolder, dumps, fetch
 
+log = logging.getLogger(__name__)
 EMPTY_RELATION_RULE = "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
 
 
@@ -69,17 +73,44 @@ def ingest_job(lines: DataFrame, csv_folder: str, words: tuple[str, ...] = clean
     )
     records = clean.clean_pagecounts_of(classified)
     # If no row is kept, adaptive execution would cut the observed step out of the plan.
-    with setting(lines.sparkSession, "spark.sql.adaptive.optimizer.excludedRules", EMPTY_RELATION_RULE):
+    excluded = "spark.sql.adaptive.optimizer.excludedRules"
+    rules = [rule for rule in (lines.sparkSession.conf.get(excluded, None), EMPTY_RELATION_RULE) if rule]
+    with setting(lines.sparkSession, excluded, ",".join(rules)):
         sinks.write_clean_csv(records, csv_folder)
     got = obs.get
     named = [(unquote(file).rsplit("/", 1)[-1],) for file in lines.inputFiles()]
     landed = clean.page_dumps(lines.sparkSession.createDataFrame(named, "file_name string")).select(hour).distinct()
     read = {r[0] for r in landed.collect()} | set(got.get("hours") or [])
-    for emptied in sorted(read - set(got.get("kept_hours") or [])):
-        sinks.write_empty_hour(lines.sparkSession, csv_folder, emptied)
+    emptied = sorted(read - set(got.get("kept_hours") or []))
+    if emptied:
+        sinks.write_empty_hours(lines.sparkSession, csv_folder, emptied)
     return IngestOutcome(**{k: int(got.get(k) or 0) for k in IngestOutcome.__dataclass_fields__})
 
 
+def reingest_job(lines: DataFrame, folder: str, words: tuple[str, ...] = clean.EXCLUDED_WORDS) -> list[str]:
+    """Ingests landed dumps into a folder of clean files of earlier runs, in place of what it had for their hours.
+
+    The earlier files may lie in any subfolders; their hour comes from their name.
+    Afterwards an hour that landed has exactly one clean file, with just a header
+    if no line was kept, and all other hours have the files they had.  Nothing is
+    copied or moved: the new files go to a subfolder of their own, then
+    :mod:`pagetally.sources.cleanfolder` lists them instead of the old ones.  A run
+    that fails before that changes nothing.  Returns the hours that landed.
+    """
+    spark, run = lines.sparkSession, f"{folder.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
+    version, files = cleanfolder.current_files(spark, folder)
+    if not version:
+        # From here on, files of a run that fails don't count.
+        version = 1
+        cleanfolder.write_version(files, folder, version)
+        files = cleanfolder.current_files(spark, folder)[1]
+    ingest_job(lines, run, words)
+    new = cleanfolder.listed_files(spark, run)
+    landed = sorted({r[0] for r in new.select("Date_time").collect()})
+    cleanfolder.write_version(files.where(~F.col("Date_time").isin(landed)).union(new), folder, version + 1)
+    return landed
+
+
 def fetch_and_ingest(
     spark: SparkSession, start: str, end: str, base_url: str, landing: str, csv_folder: str
 ) -> tuple[DataFrame, IngestOutcome]:
@@ -124,6 +155,23 @@ def _bad_report(bad: DataFrame, folder: str | None) -> tuple[int, int]:
     return int(got["n"]), int(got["f"])
 
 
+def load_clean_csv(rows: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Types parsed clean-CSV rows and keeps them in the new ``folder``; returns the loaded rows and those dropped.
+
+    A row with a bad count is dropped: it goes to ``folder/dropped=true`` with its
+    file, line number, line and bad field, and their number is logged.  The input is
+    read and checked once.
+    """
+    spark, checked = rows.sparkSession, cleancsv.checked_rows(cleancsv.with_count_checks(rows))
+    checked.withColumn("dropped", F.col("bad_field").isNotNull()).write.partitionBy("dropped").parquet(folder)
+    held = spark.read.schema(checked.schema.add("dropped", "boolean")).parquet(folder)
+    dropped = held.where("dropped").select(*[c for c in ("file_name", "line_no", "line") if c in rows.columns], "fields.*", "bad_field")
+    count = dropped.count()
+    if count:
+        log.warning("%d rows with a bad count were dropped; see %s/dropped=true", count, folder)
+    return held.where("not dropped").select(*CLEAN_COLUMNS), dropped
+
+
 def load_job(
     spark: SparkSession,
     rows: DataFrame,
@@ -246,6 +294,16 @@ def replace_hours_load(spark: SparkSession, rows: DataFrame, table: str) -> None
     tables.replace_hours(spark, new_facts, table)
 
 
+def daily_rollup_job(spark: SparkSession, fact_rows: DataFrame, table: str) -> str:
+    """Rolls fact rows up into the daily ``table``, partitioned by day; returns its name.
+
+    Days that ``fact_rows`` holds are replaced and others kept, so a rerun counts no
+    day twice.  Pass whole days.  The table is created on first use.
+    """
+    tables.replace_partitions(spark, daily.daily_rollup(fact_rows).select(*[c for c in daily.DAILY_COLUMNS if c != daily.DAY], daily.DAY), table, daily.DAY)
+    return table
+
+
 def reconcile_load(csv_rows: DataFrame, fact_rows: DataFrame) -> DataFrame:
     """Per hour: views in the clean CSV files against views in the fact table.
 
@@ -301,6 +359,17 @@ SELECT nullif(Language, '') AS Language, Page, View_count, Bytes_transferred, Da
 FROM ({clean.CLEAN_PAGECOUNTS_SQL})
 """
 
+REINGESTED_HOURS_SQL = clean._CLASSIFIED + r""",
+landed AS (SELECT Date_time, COUNT(*) FILTER (WHERE reason IS NULL) AS data_rows FROM c GROUP BY Date_time),
+earlier AS (
+  SELECT regexp_replace(file_name, '^(.*/)?pagecounts-([0-9]{4})([0-9]{2})([0-9]{2})-([0-9]{2})[0-9]{4}\.csv$', '\2/\3/\4-\5') AS Date_time,
+         COUNT(DISTINCT file_name) AS files, COUNT(*) FILTER (WHERE line_no <> 1) AS data_rows
+  FROM csv_lines GROUP BY 1)
+SELECT Date_time, 1 AS files, data_rows, true AS replaced FROM landed
+UNION ALL
+SELECT Date_time, files, data_rows, false FROM earlier WHERE Date_time NOT IN (SELECT Date_time FROM landed)
+"""
+
 DUMP_TO_TOP_PAGES_SQL = f"""
 WITH f AS (
   SELECT nullif(Language, '') AS Language, Page, CAST(SUM(View_count) AS BIGINT) AS Total_views, Date_time

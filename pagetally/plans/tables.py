@@ -8,18 +8,22 @@ given, so that tables live in storage every executor can reach.
 
 from __future__ import annotations
 
+import hashlib
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetally.operators.facts import in_hours
 from pagetally.schemas import FACT_COLUMNS
-from pagetally.session import new_scratch_path, setting
+from pagetally.session import setting
 
 HOUR = "Date_time"
+log = logging.getLogger(__name__)
 
 
 def _quote(name: str) -> str:
@@ -73,15 +77,24 @@ def append_facts(facts: DataFrame, table: str) -> None:
 def replace_hours(spark: SparkSession, facts: DataFrame, table: str) -> None:
     """Replaces the hours present in ``facts`` and keeps every other hour of ``table``.
 
+    The table is created on first use.
+    """
+    replace_partitions(spark, facts.select(*FACT_COLUMNS), table, HOUR)
+
+
+def replace_partitions(spark: SparkSession, rows: DataFrame, table: str, column: str) -> None:
+    """Replaces the partitions of ``table`` that ``rows`` hold; ``column``, the last one, is that of the partitions.
+
     Uses a dynamic partition overwrite.  The mode must be the session setting:
     ``insertInto`` with only the writer option overwrites the whole table.
     The table is created on first use.
     """
+    gathered = rows.hint("rebalance", column)
     if not spark.catalog.tableExists(table):
-        append_facts(facts, table)
+        gathered.write.mode("append").partitionBy(column).format("parquet").saveAsTable(table)
         return
     with setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-        by_hour(facts).write.insertInto(table, overwrite=True)
+        gathered.write.insertInto(table, overwrite=True)
 
 
 def table_location(spark: SparkSession, table: str) -> str:
@@ -90,29 +103,56 @@ def table_location(spark: SparkSession, table: str) -> str:
     return rows[0]["data_type"].rstrip("/")
 
 
+def _hour_partition(hour: str | None) -> str:
+    """The partition of an hour label, as SQL."""
+    return f"PARTITION ({HOUR} = " + ("null" if hour is None else "'" + hour.replace("\\", "\\\\").replace("'", "\\'") + "'") + ")"
+
+
 def compact_table(spark: SparkSession, table: str) -> str:
     """Collapses identical rows of ``table``, rewriting only the hours that hold any; returns its name.
 
-    The distinct rows of those hours are first written to scratch storage and
-    then replace the hours in one partition overwrite, so the table and its
-    other hours stay in place.  If one of the hours gained files meanwhile,
-    nothing is replaced and the compaction starts again, so rows appended while
-    it runs are not lost.
+    The distinct rows of an hour are written to a new folder within the table's own,
+    then the hour is switched to that folder in the catalog.  So a reader sees each
+    hour whole, either with its copies or without them.  If one of the hours gains
+    files while the rows are written, the compaction starts again, and rows that
+    reach an old folder until the switch are added to the new one.
+
+    Old folders stay, since readers may still use them.  Their paths are logged, for
+    whoever owns the table to remove later.
     """
     while True:
         spark.catalog.refreshTable(table)
         stored = spark.table(table).select(*FACT_COLUMNS)
-        copied = stored.groupBy(*FACT_COLUMNS).count().where("count > 1").select(HOUR).distinct()
-        hours = [r[0] for r in copied.collect()]
+        hours = [r[0] for r in stored.groupBy(*FACT_COLUMNS).count().where("count > 1").select(HOUR).distinct().collect()]
         if not hours:
             return table
-        rows = stored.where(F.col(HOUR).isin(hours))
+        copied = F.col(HOUR).isin([hour for hour in hours if hour is not None])
+        rows = stored.where(copied | F.col(HOUR).isNull() if None in hours else copied)
         files = set(rows.inputFiles())
-        path = new_scratch_path(spark, "compacted")
-        rows.distinct().write.parquet(path)
+        folder = f"{table_location(spark, table)}/_compacted-{uuid.uuid4().hex[:12]}"
+        # A hash of the label is safe as the name of a folder.
+        named = rows.distinct().withColumn("hour", F.md5(F.coalesce(F.col(HOUR), F.lit("")).cast("binary"))).drop(HOUR)
+        named.hint("rebalance", "hour").write.partitionBy("hour").parquet(folder)
         spark.catalog.refreshTable(table)
-        if set(spark.table(table).where(F.col(HOUR).isin(hours)).inputFiles()) == files:
-            replace_hours(spark, spark.read.parquet(path), table)
+        if set(spark.table(table).where(copied | F.col(HOUR).isNull() if None in hours else copied).inputFiles()) == files:
+            break
+    left = {}
+    for hour in hours:
+        described = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)} {_hour_partition(hour)}").where("col_name = 'Location'")
+        left[described.first()["data_type"].rstrip("/")] = hour
+        new = f"{folder}/hour={hashlib.md5((hour or '').encode()).hexdigest()}"
+        spark.sql(f"ALTER TABLE {_quote(table)} {_hour_partition(hour)} SET LOCATION '{new}'")
+    _add_late_files(spark, table, left, {unquote(file).rsplit("/", 1)[-1] for file in files})
+    log.info("compacted %d hours of %s; no longer used: %s", len(hours), table, sorted(left))
+    return table
+
+
+def _add_late_files(spark: SparkSession, table: str, folders: dict[str, str | None], known: set[str]) -> None:
+    """Appends the rows of files that reached an hour's old folder after the ``known`` ones were read."""
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(list(folders)).select("path").collect()
+    for path in (r.path for r in listed if r.path.rsplit("/", 1)[-1] not in known):
+        late = spark.read.parquet(path).withColumn(HOUR, F.lit(folders[path.rsplit("/", 1)[0]]).cast("string"))
+        append_facts(late, table)
 
 
 def materialize_result(result: DataFrame, table: str) -> str:

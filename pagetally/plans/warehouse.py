@@ -6,6 +6,7 @@ The folder holds one table per dataset, ``<folder>/<name>.parquet``:
 * ``dump_fetches``  the fetch log
 * ``view_facts``    the fact table of views per language, page and hour
 * ``csv_lines``     clean CSV files of earlier ingest runs, one row per line
+* ``ingest_outcomes``  the outcome log of ingest runs
 
 Each function takes the session and the folder.  Reports and checks return a
 lazy DataFrame, so the caller decides whether to show, count, write or export
@@ -17,13 +18,13 @@ usually run with and can be passed explicitly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from pagetally.operators import change, clean, facts, languages, ranking
+from pagetally.operators import change, clean, daily, facts, languages, progress, ranking, titles
 from pagetally.plans import jobs, sinks, tables
 from pagetally.schemas import CLEAN_COLUMNS
 from pagetally.session import new_database_name, new_scratch_path
-from pagetally.sources import cleancsv, fetchlog
+from pagetally.sources import cleancsv, fetchlog, runlog
 from pagetally.sources.dumps import read_dump_table
 
 FIRST_HOUR = "2012/01/01-00"
@@ -212,7 +213,32 @@ def missing_fact_hours(spark: SparkSession, folder: str, start: str = "2012/1/1-
     return facts.missing_fact_hours(spark, _facts(spark, folder), start, end)
 
 
-# The fetch log.
+def merge_title_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Views per language, title and hour, percent-encoded and plain spellings of a title taken together."""
+    return titles.merge_title_spellings(_facts(spark, folder))
+
+
+def daily_rollup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily table of views per language and page, rolled up from the whole fact table; returns its content."""
+    db = new_database_name()
+    tables.ensure_database(spark, db, new_scratch_path(spark, db))
+    return spark.table(jobs.daily_rollup_job(spark, _facts(spark, folder), f"{db}.daily_views")).select(*daily.DAILY_COLUMNS)
+
+
+def hour_progress_report(
+    spark: SparkSession, folder: str, start: str = "2011/12/31-18", end: str = "2012/1/4-5"
+) -> DataFrame:
+    """How far the data of every hour of the range got, and the step to run next."""
+    return progress.hour_progress(
+        spark, table(spark, folder, "dump_fetches"), _dumps(spark, folder), table(spark, folder, "csv_lines"), _facts(spark, folder), start, end)
+
+
+# The logs of fetches and of ingest runs.
+
+def ingest_outcomes_per_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ingest run, the lines read, kept and dropped by each check."""
+    return runlog.outcomes_per_run(table(spark, folder, "ingest_outcomes"))
+
 
 def fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Per dump file: attempts, final status, success."""
@@ -235,9 +261,13 @@ def _csv_rows(spark: SparkSession, folder: str) -> DataFrame:
     return cleancsv.parse_csv_lines(table(spark, folder, "csv_lines"))
 
 
-def load_clean_csv(spark: SparkSession, folder: str, dropped: Observation | None = None) -> DataFrame:
-    """Typed data rows of all clean CSV files; rows with a bad count are dropped and counted in ``dropped``."""
-    return cleancsv.load_clean_csv(_csv_rows(spark, folder), dropped)
+def load_clean_csv(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Typed data rows of all clean CSV files.
+
+    They are kept in ``target``, a new folder unless given, beside a report of the
+    rows dropped for a bad count in ``target/dropped=true``.
+    """
+    return jobs.load_clean_csv(_csv_rows(spark, folder), target or new_scratch_path(spark, "loaded-csv"))[0]
 
 
 def bad_csv_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,6 +280,11 @@ def csv_file_summary(spark: SparkSession, folder: str) -> DataFrame:
     return cleancsv.csv_file_summary(table(spark, folder, "csv_lines"))
 
 
+def repeated_hour_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours that several clean CSV files hold, and whether those files agree."""
+    return cleancsv.repeated_hour_files(table(spark, folder, "csv_lines"))
+
+
 def union_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Typed records of every clean CSV file, tagged with the file."""
     return cleancsv.union_hours(_csv_rows(spark, folder))

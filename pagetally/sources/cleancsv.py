@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pagetally.functions import is_int64
+from pagetally.functions import hour_label_from_clean_file, is_int64
 from pagetally.schemas import CLEAN_COLUMNS, CLEAN_CSV_TEXT, CSV_HEADER, CSV_HEADER_OLD
 
 # Python's default CSV dialect as far as reading is concerned: comma, double
@@ -163,6 +163,27 @@ def csv_file_summary(lines: DataFrame) -> DataFrame:
     )
 
 
+def repeated_hour_files(lines: DataFrame) -> DataFrame:
+    """Hours that several files hold: how many, their smallest and largest number of data lines, and whether they are alike.
+
+    ``identical`` files hold the same data lines equally often, in any order.  A
+    file's lines are compared by their number and by the sums of two 64-bit hashes
+    of each line, so files are neither sorted nor sent over the network.
+    """
+    data = F.col("line_no") != 1
+    hashes = [F.when(data, F.xxhash64(F.lit(seed), "line")).cast("decimal(20,0)") for seed in (1, 2)]
+    files = lines.groupBy("file_name").agg(F.count_if(data).alias("rows"), *[F.sum(h).alias(f"sum{i}") for i, h in enumerate(hashes)])
+    alike = [F.min(c).eqNullSafe(F.max(c)) for c in ("rows", "sum0", "sum1")]
+    return (
+        files.withColumn("Date_time", hour_label_from_clean_file(F.col("file_name")))
+        .where(F.col("Date_time").isNotNull())
+        .groupBy("Date_time")
+        .agg(F.count(F.lit(1)).alias("files"), F.min("rows").alias("min_rows"), F.max("rows").alias("max_rows"),
+             (alike[0] & alike[1] & alike[2]).alias("identical"))
+        .where(F.col("files") > 1)
+    )
+
+
 # Reference SQL over a table or view named csv_lines: fields split by a regular
 # expression and unquoted, then the same checks.
 _CSV_PARSED = r"""
@@ -208,3 +229,13 @@ FROM (SELECT file_name, line FROM csv_lines WHERE line_no = 1) h
 LEFT JOIN r ON r.file_name = h.file_name
 GROUP BY h.file_name, h.line
 """
+
+REPEATED_HOUR_FILES_SQL = r"""
+WITH l AS (
+  SELECT regexp_replace(file_name, '^(.*/)?pagecounts-([0-9]{4})([0-9]{2})([0-9]{2})-([0-9]{2})[0-9]{4}\.csv$', '\2/\3/\4-\5') AS Date_time,
+         file_name, CASE WHEN line_no <> 1 THEN line END AS line
+  FROM csv_lines WHERE regexp_matches(file_name, '^(.*/)?pagecounts-[0-9]{8}-[0-9]{6}\.csv$')),
+f AS (SELECT Date_time, file_name, COUNT(line) AS n, list_sort(list(line) FILTER (WHERE line IS NOT NULL)) AS held FROM l GROUP BY 1, 2)
+SELECT Date_time, COUNT(*) AS files, MIN(n) AS min_rows, MAX(n) AS max_rows, COUNT(DISTINCT coalesce(held, [])) = 1 AS identical
+FROM f GROUP BY 1 HAVING COUNT(*) > 1
+"""

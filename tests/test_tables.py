@@ -2,6 +2,7 @@
 
 import gzip
 import os
+import threading
 
 import pytest
 
@@ -87,38 +88,70 @@ def test_compact_collapses_only_identical_rows(spark, tmp):
     assert len([t for t in spark.catalog.listTables(name.split(".")[0])]) == 1
 
 
-def data_files(spark, name):
-    location = tables.table_location(spark, name).removeprefix("file:")
-    return {f"{folder}/{f}" for folder, _, files in os.walk(location) for f in files if f.endswith(".parquet")}
+def files_read(spark, name):
+    return set(spark.table(name).inputFiles())
 
 
-def test_compact_rewrites_only_hours_with_copies_and_leaves_no_old_files(spark, tmp):
+def test_compact_rewrites_only_hours_with_copies(spark, tmp):
     name = seeded(spark, tmp, OLD)
-    before = data_files(spark, name)
+    before = files_read(spark, name)
     for _ in range(3):
         tables.compact_table(spark, name)
-    after = data_files(spark, name)
-    assert len(after) == 2 and {f for f in before if "-01/" in f} == {f for f in after if "-01/" in f}
+    after = files_read(spark, name)
+    assert len(after) == 2 and len(before & after) == 1 and all("01-01/" in f for f in before & after)
     spark.createDataFrame(OLD[:1], FACT).write.insertInto(name)
     assert spark.table(name).count() == 3
+    tables.replace_hours(spark, spark.createDataFrame(OLD[:1], FACT), name)
+    assert spark.table(name).count() == 2
 
 
-def test_compact_keeps_rows_appended_while_it_runs(spark, tmp, monkeypatch):
+@pytest.mark.parametrize("step", ["table_location", "_hour_partition"])
+def test_compact_keeps_rows_appended_while_it_runs(spark, tmp, monkeypatch, step):
+    """Rows that arrive before the new files are written, and between the last look and the switch."""
     name, late = seeded(spark, tmp, OLD), [("en", "Late", 9, "2012/01/01-00")]
-    new_path = tables.new_scratch_path
+    plain = getattr(tables, step)
 
-    def append_then_path(session, label):
+    def append_first(*args):
         if late:
-            tables.append_facts(session.createDataFrame([late.pop()], FACT), name)
-        return new_path(session, label)
+            tables.append_facts(spark.createDataFrame([late.pop()], FACT), name)
+        return plain(*args)
 
-    monkeypatch.setattr(tables, "new_scratch_path", append_then_path)
+    monkeypatch.setattr(tables, step, append_first)
     tables.compact_table(spark, name)
     assert rows_of(spark.table(name)) == [
         ("en", "A", 1, "2012/01/01-00"), ("en", "B", 2, "2012/01/01-01"), ("en", "Late", 9, "2012/01/01-00")
     ]
 
 
+def test_readers_find_every_hour_while_a_table_is_compacted(spark, tmp):
+    hours = [f"2012/01/01-{h:02d}" for h in range(12)] + [None, "it's \\ odd"]
+    name = seeded(spark, tmp, [("en", f"P{i}", i, hour) for hour in hours for i in (1, 1, 2)])
+    seen, done = [], threading.Event()
+
+    def look():
+        while not done.is_set():
+            seen.append({r[0] for r in spark.table(name).select("Date_time").distinct().collect()})
+
+    reader = threading.Thread(target=look)
+    reader.start()
+    tables.compact_table(spark, name)
+    done.set()
+    reader.join()
+    assert len(seen) > 3 and all(found == set(hours) for found in seen)
+    assert spark.table(name).count() == 2 * len(hours)
+
+
+def test_daily_table_counts_no_day_twice(spark, tmp):
+    name = f"{new_db(spark, tmp)}.daily"
+    day = [("en", "A", 1, "2012/01/01-00"), ("en", "A", 1, "2012/01/01-00"), ("en", "A", 4, "2012/01/01-00"), ("en", "A", 4, "2012/01/01-07"), (None, "a ", 2, "2012/01/01-01")]
+    jobs.daily_rollup_job(spark, spark.createDataFrame(day + [("en", "A", 5, "2012/01/02-00")], FACT), name)
+    for _ in range(2):
+        jobs.daily_rollup_job(spark, spark.createDataFrame(day, FACT), name)
+    rows = {(r.Language, r.Page, r.day): (r.Total_views, r.hours, r.peak_hour) for r in spark.table(name).collect()}
+    assert rows == {("en", "A", "2012/01/01"): (9, 2, "2012/01/01-00"), (None, "a ", "2012/01/01"): (2, 1, "2012/01/01-01"), ("en", "A", "2012/01/02"): (5, 1, "2012/01/02-00")}
+    assert spark.table(name).count() == 3
+
+
 def test_materialize_refuses_existing_name(spark, tmp):
     db = new_db(spark, tmp)
     df = spark.createDataFrame(OLD, FACT)
