@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetally.functions import next_hour_label, padded_hour
-from pagetally.operators.facts import in_hours
+from pagetally.operators.facts import in_hours, with_label_value
 from pagetally.schemas import CHANGE_COLUMNS
 
 TOP_MOVERS_N = 100
@@ -104,6 +104,7 @@ def top_movers_every_hour(
     if first is not None or last is not None:
         facts = in_hours(facts, _hour_before(first) if first is not None else None, last)
     rows = facts.where(F.col("Language").isNotNull() & F.col("Page").isNotNull() & F.col("Date_time").isNotNull())
+    rows = with_label_value(rows, next_hour_label(F.col("Date_time")), "next_hour")
     sides = rows.select(
         "Language",
         "Page",
@@ -111,7 +112,7 @@ def top_movers_every_hour(
         F.explode(
             F.array(
                 F.struct(F.col("Date_time").alias("hour"), F.lit(True).alias("after")),
-                F.struct(next_hour_label(F.col("Date_time")).alias("hour"), F.lit(False).alias("after")),
+                F.struct(F.col("next_hour").alias("hour"), F.lit(False).alias("after")),
             )
         ).alias("side"),
     )

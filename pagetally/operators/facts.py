@@ -8,11 +8,12 @@ totals all stay.  Totals are never summed a second time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetally.functions import hour_label, padded_hour, parse_hour, try_parse_hour
 from pagetally.schemas import FACT_COLUMNS
+from pagetally.session import new_scratch_path
 
 
 def sum_page_views(records: DataFrame) -> DataFrame:
@@ -55,6 +56,18 @@ def in_hours(facts: DataFrame, first: str | None = None, last: str | None = None
     return facts.where(cond)
 
 
+def with_label_value(rows: DataFrame, value: Column, name: str) -> DataFrame:
+    """``rows`` with column ``name``, a value made from ``Date_time`` alone.
+
+    Parsing and formatting a label costs more than all else that is done with a
+    row.  So it is done once for each hour, and the small result, stored first so
+    that Spark knows its size, is joined on.
+    """
+    path = new_scratch_path(rows.sparkSession, "hours")
+    rows.select("Date_time").distinct().select("Date_time", value.alias(name)).write.parquet(path)
+    return rows.join(rows.sparkSession.read.parquet(path), "Date_time", "left")
+
+
 def reload_conflicts(facts: DataFrame) -> DataFrame:
     """Page-hours with two or more different totals, which reports count more than once."""
     return (
@@ -139,14 +152,13 @@ def hour_span(rows: DataFrame) -> DataFrame:
     """Every hour label from the earliest to the latest ``Date_time`` of ``rows``, both inclusive.
 
     Hours of the span that ``rows`` lacks are listed too, so the span is the
-    range a reload or a gap check covers.  The bounds come from one global
-    min/max aggregation, partial in every task, so one row per task crosses
-    the network; the output has one row per hour of the span, whatever the
-    size of ``rows``.  Labels that are no valid hour are ignored; empty when
+    range a reload or a gap check covers.  Every task reduces its rows to their
+    distinct hours, so labels are parsed once and few rows cross the network; the
+    output has one row per hour of the span, whatever the size of ``rows``.  Labels that are no valid hour are ignored; empty when
     ``rows`` holds no valid label.
     """
     ts = try_parse_hour(F.col("Date_time"))
-    bounds = rows.agg(F.min(ts).alias("lo"), F.max(ts).alias("hi")).where(F.col("lo").isNotNull())
+    bounds = rows.select("Date_time").distinct().agg(F.min(ts).alias("lo"), F.max(ts).alias("hi")).where(F.col("lo").isNotNull())
     seq = F.sequence(F.col("lo"), F.col("hi"), F.expr("INTERVAL 1 HOUR"))
     return bounds.select(F.explode(seq).alias("hour")).select(hour_label(F.col("hour")).alias("Date_time"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetally.functions import hour_label_from_clean_file, hour_label_from_file, is_page_dump
+from pagetally.functions import hour_label_from_clean_file, hour_label_from_file
 from pagetally.operators.facts import hours_between, in_hours
 
 
@@ -24,9 +24,9 @@ def hour_progress(
     ``fetch``.  Each table is counted in one pass with partial sums; of the facts,
     only the range is read.
     """
-    dumps = {"fetched": F.bool_or(F.col("http_status") == 200)}
-    fetched = _per_file(fetches.where(is_page_dump(F.col("file_name"))), **dumps)
-    landed = _per_file(dump_lines, landed_lines=F.count(F.lit(1))).where(is_page_dump(F.col("file_name")))
+    # Names of other files are no hour labels, so they meet no hour below.
+    fetched = _per_file(fetches, fetched=F.bool_or(F.col("http_status") == 200))
+    landed = _per_file(dump_lines, landed_lines=F.count(F.lit(1)))
     cleaned = _per_file(csv_lines, clean_rows=F.count_if(F.col("line_no") != 1))
     from_dump, from_clean = hour_label_from_file(F.col("file_name")), hour_label_from_clean_file(F.col("file_name"))
     by_hour = [
