@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from pagetally.llm.scratch import written
-from pagetally.llm.tokens import encode_documents
+from pagetally.llm.tokens import encoded_rows, filled_texts
 
 #: Lengths and ranks share one sortable key: length * RANKS + rank.
 RANKS = 1 << 45
@@ -168,24 +168,24 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, en
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for doc_ids, found in encoded_rows(batches, tokenizer_path, end_id):
             rows = []
-            for i, tokens in enumerate(batch.column(1).to_pylist()):
+            for i, tokens in enumerate(found):
                 n = len(tokens) // 4
                 first = (n - 1) % capacity + 1 if n else 0
                 for piece, end in enumerate(range(first, n + 1, capacity)):
                     start = max(0, end - capacity) if piece else 0
                     rows.append((i, piece, start, end - start, tokens[4 * start : 4 * end]))
             at, piece, start, length, tokens = zip(*rows) if rows else [()] * 5
-            ids = batch.column(0).take(pa.array(at, pa.int64()))
+            ids = doc_ids.take(pa.array(at, pa.int64()))
             yield pa.record_batch(
                 [ids, pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(tokens, pa.binary())],
                 names=["doc_id", "piece", "start", "length", "tokens"],
             )
 
-    tokens = encode_documents(docs, tokenizer_path, end_id)
-    kind = tokens.schema["doc_id"].dataType.simpleString()
-    return tokens.mapInArrow(cut, f"doc_id {kind}, piece int, start long, length long, tokens binary")
+    texts = filled_texts(docs)
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return texts.mapInArrow(cut, f"doc_id {kind}, piece int, start long, length long, tokens binary")
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int | None = 0) -> DataFrame:

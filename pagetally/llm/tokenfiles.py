@@ -29,7 +29,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from pagetally.llm.tokens import encode_documents
+from pagetally.llm.tokens import encode_documents, encoded_rows, filled_texts
 
 #: Documents of at most so many characters, and how many of them, the dictionary is trained on.
 SAMPLE_CHARACTERS, SAMPLE_DOCUMENTS = 20_000, 600
@@ -102,9 +102,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         name, end, index = f"shard-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex[:8]}.tok", 0, []
         files, folder = _at(path)
         with files.open_output_stream(f"{folder}/{name}") as file:
-            for batch in batches:
-                for doc_id, tokens in zip(batch.column(0).to_pylist(), batch.column(1)):
-                    tokens = np.frombuffer(tokens.as_buffer(), "<u4")
+            for ids, found in encoded_rows(batches, tokenizer_path, end_id):
+                for doc_id, tokens in zip(ids.to_pylist(), found):
+                    tokens = np.frombuffer(tokens, "<u4")
                     frame = packer.compress(tokens.astype(f"<u{width}").tobytes())
                     file.write(frame)
                     end += len(frame)
@@ -117,7 +117,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
             }])
 
     ranged = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    shards = encode_documents(ranged, tokenizer_path, end_id).mapInArrow(
+    shards = filled_texts(ranged).mapInArrow(
         write, "name string, documents long, tokens long, first long, last long")
     manifest = {"dictionary_sha256": digest, "id_bytes": width, "shards": sorted((r.asDict() for r in shards.collect()), key=lambda s: s["name"])}
     _write(f"{path}/manifest.json", json.dumps(manifest).encode())

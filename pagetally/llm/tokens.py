@@ -131,21 +131,37 @@ def encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
+def encoded_rows(
+    batches: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: int | None
+) -> Iterator[tuple[pa.Array, list[bytes]]]:
+    """The ids and the tokens of some documents at a time, from batches of ``doc_id`` and ``text``.
+
+    Steps that use tokens take them from here, inside their own tasks: handing them
+    to a second Python step would hold them, and the encoder, twice.
+    """
+    with_ids = encoder(tokenizer_path)
+    end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            part = batch.slice(start, ROWS_AT_ONCE)
+            yield part.column(0), [ids + end for ids in with_ids.encode(part.column(1).to_pylist())]
+
+
+def filled_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, a null text as an empty one."""
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+
+
 def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int | None = 0) -> DataFrame:
     """``doc_id`` and ``tokens``: the ids of each whole text, then the end id if one is given.
 
     Tokens are bytes, four per id, little-endian.  A null text counts as empty.
     Other columns are left out.
     """
-    end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with_ids = encoder(tokenizer_path)
-        for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(start, ROWS_AT_ONCE)
-                tokens = [ids + end for ids in with_ids.encode(part.column(1).to_pylist())]
-                yield pa.record_batch([part.column(0), pa.array(tokens, pa.binary())], names=["doc_id", "tokens"])
-
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+        for ids, tokens in encoded_rows(batches, tokenizer_path, end_id):
+            yield pa.record_batch([ids, pa.array(tokens, pa.binary())], names=["doc_id", "tokens"])
+
+    rows = filled_texts(docs)
     return rows.mapInArrow(encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, tokens binary")
