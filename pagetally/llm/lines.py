@@ -1,11 +1,14 @@
 """Dropping lines whose template recurs across documents.
 
-A line's place in the template tree is its number of words and its first
-`LEADING` words.  There it meets the lines that share at least one fifth of its
-other words, and is compared with them word by word: lines are alike if most of
-their words are equal, wherever the others stand.  Words that hold a digit are
-variable fields; they never count as equal, so lines of figures are alike only
-if they are the same.
+A line's leaf in the template tree is its number of words and its first `LEADING`
+words.  There it is compared with other lines word by word: lines are alike if most
+of their words are equal, and the words that differ are the template's variable
+fields.  Words that hold a digit are always variable; they never count as equal, so
+lines of figures are alike only if they are the same.
+
+In a leaf with many lines, only those are compared that share a stretch of words.
+Lines that are alike differ in few words, so a line is cut into more stretches than
+these can touch: no pair is missed, and lines that are all different cost little.
 """
 
 from __future__ import annotations
@@ -17,20 +20,19 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from pagetally.llm.hashing import chunks, hash_words, mix, multipliers, places_within
 from pagetally.llm.scratch import written
 
 LEADING = 2
-FIELDS = 5
 #: Lines are alike if so much of their words without digits, and at least half of all and two words, are equal.
 EQUAL_SHARE, EQUAL_WORDS = 0.6, 2
 #: A template recurs if its words in documents after the first add up to this number.
 REPEATED_WORDS = 10
-#: Stands for a variable field.
-VARIABLE = np.uint64(0xF1E1D)
+#: A leaf with more lines is compared by stretches of words, and one with more than the second number also by many tasks.
+SMALL_LEAF, LARGE_LEAF = 32, 100_000
 DIGITS = np.zeros(256, np.uint8)
 DIGITS[0x30:0x3A] = 1
 
@@ -55,60 +57,86 @@ def parse_lines(lines: pa.Array) -> Lines:
     return Lines(own, words.ends, hashes, np.bitwise_or.reduceat(DIGITS[words.data], words.places) == 0)
 
 
-def meeting_places(lines: Lines) -> tuple[np.ndarray, np.ndarray]:
-    """Where lines meet those that may be like them, and the place of each one's line.
-
-    That is once for each fifth that holds a fixed word; lines with too few fixed words meet only their equals.
-    """
+def leaves(lines: Lines) -> np.ndarray:
+    """The leaf of each line.  Lines with too few fixed words get one of their own, where they meet only their equals."""
     counts = np.diff(lines.ends, prepend=0)
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(np.where(lines.fixed, lines.hashes, VARIABLE))])
     fixed = np.concatenate([[0], np.cumsum(lines.fixed)])
     starts = lines.ends - counts
     known = fixed[lines.ends] - fixed[starts]
     open_ = np.flatnonzero((counts > LEADING) & (known >= EQUAL_WORDS) & (2 * known >= counts))
-    first, rest = starts[open_] + LEADING, counts[open_] - LEADING
-    leaf = mix(sums[first] - sums[starts[open_]] + counts[open_].astype(np.uint64))
-    places, at = [], []
-    for field in range(FIELDS):
-        a, b = (first + rest * i // FIELDS for i in (field, field + 1))
-        held = np.flatnonzero(fixed[b] > fixed[a])
-        places.append(mix(leaf + mix(sums[b] - sums[a] + np.uint64(field)))[held])
-        at.append(open_[held])
-    # A line whose only fixed words are the leading ones has no such fifth.
-    alone = np.setdiff1d(np.flatnonzero(counts), np.concatenate(at))
-    return np.concatenate([*places, lines.ids[alone]]), np.concatenate([*at, alone])
+    # The two leading words of open lines; a variable one is the same in all.
+    words = np.where(lines.fixed, lines.hashes, np.uint64(1))
+    leaf = lines.ids.copy()
+    leaf[open_] = mix(words[starts[open_]] + words[starts[open_] + 1] + counts[open_].astype(np.uint64))
+    return leaf
+
+
+def stretches(n: np.ndarray) -> np.ndarray:
+    """Into how many stretches lines of ``n`` words are cut: one more than the words in which two that are alike may differ."""
+    return np.where(n > LEADING + 1, (n * (1 - EQUAL_SHARE) + 1e-9).astype(np.int64) + 1, 1)
+
+
+def by_stretch(place: np.ndarray, codes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places where lines of the same leaves share a stretch of words, and the row that stands in each."""
+    counts = np.diff(ends, prepend=0)
+    values = mix(codes.astype(np.uint64) + np.uint64(1)) * multipliers(places_within(ends))
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(values)])
+    cuts = stretches(counts)
+    rows, nth = np.repeat(np.arange(len(place)), cuts), places_within(np.cumsum(cuts))
+    first, rest = (ends - counts + LEADING)[rows], (counts - LEADING)[rows]
+    a, b = (first + rest * i // cuts[rows] for i in (nth, nth + 1))
+    return mix(place.view(np.uint64)[rows] + mix(sums[b] - sums[a] + nth.astype(np.uint64))), rows
 
 
 def recurring_in_places(place: np.ndarray, doc: np.ndarray, line: np.ndarray, words: pa.Array, repeated_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows whose line recurs, and for each the row of the first line that is like it.
 
-    Rows are in order of their meeting place and document.  In all places at once,
-    the first row left takes out all that are like it, until none is left.
+    Rows are in order of their place and document.  Each row of a place in turn is
+    compared with those after it that are not yet found, in all places at once.
     """
     ends = np.cumsum(pc.binary_length(words).to_numpy(zero_copy_only=False).astype(np.int64))
     counts = np.diff(ends, prepend=0)
     codes = np.frombuffer(b"".join(words.to_pylist()), np.uint8)
-    found, firsts, left = [np.empty(0, np.int64)], [np.empty(0, np.int64)], np.arange(len(place))
-    while len(left):
-        starts = np.flatnonzero(np.concatenate([[True], place[left[1:]] != place[left[:-1]]]))
-        sizes = np.diff(starts, append=len(left))
-        left, sizes = left[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
+
+    def codes_of(rows: np.ndarray, n: np.ndarray, within: np.ndarray) -> np.ndarray:
+        return codes[np.repeat((ends - counts)[rows], n) + within]
+
+    row, at = np.arange(len(place)), place.view(np.uint64)
+    sizes = np.diff(np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1], [True]]))) if len(at) else row
+    many = np.flatnonzero(np.repeat(sizes > SMALL_LEAF, sizes))
+    if len(many):
+        n = counts[many]
+        upto = np.cumsum(n)
+        shared, of = by_stretch(place[many], codes_of(many, n, places_within(upto)), upto)
+        order = np.lexsort((of, shared))
+        few = np.flatnonzero(np.repeat(sizes <= SMALL_LEAF, sizes))
+        row, at = np.concatenate([few, many[of[order]]]), np.concatenate([at[few], shared[order]])
+    starts = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]])) if len(at) else row
+    lead = np.repeat(starts, np.diff(starts, append=len(at)))
+    found, firsts, left = [np.empty(0, np.int64)], [np.empty(0, np.int64)], np.arange(len(at))
+    while True:
+        later = left > lead
+        left, lead = left[later], lead[later]
         if not len(left):
             break
-        group = np.repeat(np.arange(len(sizes)), sizes)
-        lead = left[np.cumsum(sizes) - sizes][group]
-        n, upto = counts[left], np.cumsum(counts[left])
+        rows, others = row[left], row[lead]
+        n = counts[rows]
+        upto = np.cumsum(n)
         within = places_within(upto)
-        one, other = (codes[np.repeat((ends - counts)[rows], n) + within] for rows in (left, lead))
+        one, other = codes_of(rows, n, within), codes_of(others, n, within)
         equal = np.add.reduceat((one == other) & (one > 0), upto - n, dtype=np.int64)
         either = np.add.reduceat((one > 0) | (other > 0), upto - n, dtype=np.int64)
-        alike = (equal >= EQUAL_SHARE * either) & (equal >= EQUAL_WORDS) & (2 * equal >= n) | (line[left] == line[lead])
-        rows, of = left[alike], group[alike]
-        new = np.concatenate([[True], (doc[rows[1:]] != doc[rows[:-1]]) | (of[1:] != of[:-1])])
-        recurs = ((np.bincount(of[new]) - 1)[of] * counts[rows]) >= repeated_words
+        alike = np.flatnonzero((equal >= EQUAL_SHARE * either) & (equal >= EQUAL_WORDS) & (2 * equal >= n) | (line[rows] == line[others]))
+        docs, of = doc[rows[alike]], lead[alike]
+        next_lead = np.concatenate([[True], of[1:] != of[:-1]])[: len(of)]
+        new = (docs != doc[others[alike]]) & (next_lead | np.concatenate([[True], docs[1:] != docs[:-1]])[: len(of)])
+        group = np.cumsum(next_lead) - 1
+        recurs = alike[np.bincount(group[new], minlength=len(of))[group] * n[alike] >= repeated_words]
         found.append(rows[recurs])
-        firsts.append(lead[alike][recurs])
-        left = left[~alike]
+        firsts.append(others[recurs])
+        kept = np.ones(len(left), bool)
+        kept[recurs] = False
+        left, lead = left[kept], lead[kept] + 1
     return np.concatenate(found), np.concatenate(firsts)
 
 
@@ -123,6 +151,15 @@ def in_text(ids: np.ndarray, text: np.ndarray) -> np.ndarray:
     return mix(ids + multipliers(text))
 
 
+def _places() -> Column:
+    """Where a line is compared: at its leaf, or for a large leaf once for each stretch of words, as in `by_stretch`."""
+    n = F.length("words")
+    cuts = F.floor(n * (1 - EQUAL_SHARE) + 1e-9).cast("int") + 1
+    bound = lambda i: F.floor((n - LEADING) * i / cuts).cast("int")
+    stretch = lambda i: F.xxhash64("leaf", i, F.substring(F.col("words"), bound(i) + LEADING + 1, bound(i + 1) - bound(i)))
+    return F.when(F.col("large") & (n > LEADING + 1), F.transform(F.sequence(F.lit(0), cuts - 1), stretch)).otherwise(F.array("leaf"))
+
+
 def recurring_lines(docs: DataFrame, repeated_words: int) -> DataFrame:
     """``doc_id`` and ``lines``: ids of the lines that recur and stood in a document with a smaller id before."""
 
@@ -137,13 +174,9 @@ def recurring_lines(docs: DataFrame, repeated_words: int) -> DataFrame:
                 codes = np.where(parsed.fixed, parsed.hashes >> np.uint64(32), np.uint64(0)) % np.uint64(255) + parsed.fixed
                 words = pa.Array.from_buffers(pa.large_binary(), len(lines), [
                     None, pa.py_buffer(np.concatenate([[0], parsed.ends]).astype(np.int64)), pa.py_buffer(codes.astype(np.uint8))])
-                places, at = meeting_places(parsed)
-                order = np.argsort(at, kind="stable")
-                upto = np.concatenate([[0], np.cumsum(np.bincount(at, minlength=len(lines)))])
-                met = pa.ListArray.from_arrays(pa.array(upto.astype(np.int32)), pa.array(places[order].view(np.int64)))
                 yield pa.record_batch(
                     [batch.column(0).take(pa.array(a + text[once])), pa.array(parsed.ids[once].view(np.int64)),
-                     words.take(pa.array(once)).cast(pa.binary()), met.take(pa.array(once))], names=["doc_id", "line", "words", "places"])
+                     words.take(pa.array(once)).cast(pa.binary()), pa.array(leaves(parsed)[once].view(np.int64))], names=["doc_id", "line", "words", "leaf"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -166,12 +199,16 @@ def recurring_lines(docs: DataFrame, repeated_words: int) -> DataFrame:
 
     rows = docs.where("doc_id is not null").select("doc_id", "text")
     kind = rows.schema["doc_id"].dataType.simpleString()
-    parsed = written(rows.mapInArrow(parse, f"doc_id {kind}, line long, words binary, places array<long>"), "lines")
+    parsed = written(rows.mapInArrow(parse, f"doc_id {kind}, line long, words binary, leaf long"), "lines")
     # So many documents are enough to tell that a line recurs, however common it is.
-    place_in_line = F.row_number().over(Window.partitionBy("line").orderBy("doc_id"))
-    few = parsed.withColumn("nth", place_in_line).where(F.col("nth") <= max(2, repeated_words + 1))
-    met = few.select(F.explode("places").alias("place"), "doc_id", "line", "words")
-    compared = met.repartition("place").sortWithinPartitions("place", "doc_id", "line").mapInArrow(compare, f"line long, first {kind}")
+    most = max(2, repeated_words + 1)
+    nth = F.dense_rank().over(Window.partitionBy("line").orderBy("doc_id"))
+    enough = F.greatest(F.lit(2), F.ceil(F.lit(repeated_words) / F.greatest(F.length("words"), F.lit(1))) + 1)
+    few = parsed.withColumn("nth", nth).where(F.col("nth") <= most).where(F.col("nth") <= enough)
+    large = written(parsed.groupBy("leaf").count().where(F.col("count") > LARGE_LEAF).select("leaf", F.lit(True).alias("large")), "large-leaves")
+    placed = few.join(large, "leaf", "left").select("doc_id", "line", "words", F.explode(_places()).alias("place"))
+    compared = placed.select("place", "doc_id", "line", "words").repartition("place").sortWithinPartitions("place", "doc_id", "line").mapInArrow(
+        compare, f"line long, first {kind}")
     recurring = compared.groupBy("line").agg(F.min("first").alias("first"))
     later = parsed.select("doc_id", "line").join(recurring, "line").where("doc_id > first")
     return later.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
@@ -198,6 +235,11 @@ def without_lines(texts: pa.Array, dropped: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.concat_arrays(kept), pa.array(np.concatenate(counts).astype(np.int32))], ["text", "dropped"])
 
 
+def quoted(column: str) -> str:
+    """A column's name for expressions, whatever characters it holds."""
+    return "`" + column.replace("`", "``") + "`"
+
+
 def drop_recurring_lines(docs: DataFrame, repeated_words: int = REPEATED_WORDS) -> DataFrame:
     """``docs`` without the lines whose template recurs, and ``dropped_lines``, their number in each document.
 
@@ -214,7 +256,6 @@ def drop_recurring_lines(docs: DataFrame, repeated_words: int = REPEATED_WORDS)
     rows = docs.select(F.struct("*").alias("doc")).join(found, F.col("doc.doc_id") == F.col("id"), "left")
     cut = F.when(F.col("lines").isNotNull(), without_lines(F.col("doc.text"), F.coalesce("lines", F.array().cast("array<long>"))))
     rows = rows.select("doc", cut.alias("cut"))
-    columns = [F.col(f"doc.`{c}`") for c in docs.columns if c not in ("text", "dropped_lines")]
-    text = F.when(F.col("cut").isNull(), F.col("doc.text")).otherwise(F.col("cut.text")).alias("text")
-    kept = rows.select(*columns, text, F.coalesce("cut.dropped", F.lit(0)).alias("dropped_lines"))
-    return kept.select(*[c for c in docs.columns if c != "dropped_lines"], "dropped_lines")
+    text = F.when(F.col("cut").isNull(), F.col("doc.text")).otherwise(F.col("cut.text"))
+    columns = [text.alias(c) if c == "text" else F.col(f"doc.{quoted(c)}").alias(c) for c in docs.columns if c != "dropped_lines"]
+    return rows.select(*columns, F.coalesce("cut.dropped", F.lit(0)).alias("dropped_lines"))

@@ -1,3 +1,12 @@
+import random
+import re
+import time
+
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from pagetally.llm import lines
 from pagetally.llm.lines import drop_recurring_lines
 
 BOILERPLATE = "Read more stories like this one on our front page every single morning"
@@ -65,3 +74,72 @@ def test_the_first_of_linked_lines_stays(spark):
     words = "one two three four five six seven eight nine ten".split()
     rows = [(i, " ".join(words[: 10 - 3 * i] + [w + "x" for w in words[10 - 3 * i :]])) for i in range(3)]
     assert cleaned(spark.createDataFrame(rows, "doc_id long, text string")) == {0: (rows[0][1], 0), 1: ("", 1), 2: ("", 1)}
+
+
+def plain_words(line):
+    return [w for w in re.split(r"[\x20\x09-\x0D]+", line.translate({c: c + 32 for c in range(65, 91)})) if w]
+
+
+def alike(a, b):
+    """Two lines of one leaf, compared word by word."""
+    a, b = plain_words(a), plain_words(b)
+    if a == b:
+        return True
+    fixed = [[not re.search("[0-9]", w) for w in words] for words in (a, b)]
+    if len(a) != len(b) or len(a) < 3 or any(sum(f) < 2 or 2 * sum(f) < len(a) for f in fixed):
+        return False
+    if any(fixed[0][i] != fixed[1][i] or fixed[0][i] and a[i] != b[i] for i in (0, 1)):
+        return False
+    equal = sum(x and y and v == w for x, y, v, w in zip(*fixed, a, b))
+    return equal >= 2 and 2 * equal >= len(a) and equal >= 0.6 * sum(x or y for x, y in zip(*fixed))
+
+
+def made_lines(count, seed):
+    """Made-up lines of 10 to 24 words in one leaf for each length: some unlike all others, some with several words changed."""
+    random_ = random.Random(seed)
+    bases = [["see", "also"] + [f"w{chr(97 + random_.randrange(26))}{chr(97 + random_.randrange(26))}" for _ in range(random_.randrange(8, 23))] for _ in range(count // 4)]
+    rows = []
+    for _ in range(count):
+        words = list(random_.choice(bases))
+        for i in random_.sample(range(2, len(words)), random_.randrange(len(words) // 2)):
+            words[i] = random_.choice(["7", "x" + str(random_.random()), "y" + "".join(random_.choices("abcdef", k=5))])
+        rows.append(" ".join(words))
+    return rows
+
+
+@pytest.mark.parametrize("small, large", [(64, 100_000), (0, 100_000), (0, 0)])
+def test_dropped_lines_are_those_that_comparing_all_lines_finds(spark, monkeypatch, small, large):
+    monkeypatch.setattr(lines, "SMALL_LEAF", small)
+    monkeypatch.setattr(lines, "LARGE_LEAF", large)
+    made = made_lines(160, 3)
+    found = cleaned(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string"))
+    expected = [any(alike(made[i], made[j]) for j in range(i)) for i in range(len(made))]
+    assert [found[i][1] for i in range(len(made))] == expected and 40 < sum(expected) < 150
+
+
+def test_variable_words_may_stand_anywhere(spark):
+    """One word varies in each fifth of the line."""
+    words = "the quick letter of this week goes out to all our readers at home and abroad with best wishes from the team".split()
+    rows = [(i, " ".join(f"{w}q{'abcdefghijkl'[i]}" if at in (3, 7, 11, 15, 19) else w for at, w in enumerate(words))) for i in range(12)]
+    assert cleaned(spark.createDataFrame(rows, "doc_id long, text string")) == {i: (text if not i else "", int(i > 0)) for i, text in rows}
+
+
+def test_unlike_lines_of_one_leaf_cost_in_proportion():
+    def rounds(count):
+        random_ = np.random.default_rng(1)
+        words = pa.array([bytes(row) for row in random_.integers(1, 255, (count, 20), dtype=np.uint8)], pa.binary())
+        ids = np.arange(count)
+        start = time.process_time()
+        found, _ = lines.recurring_in_places(np.zeros(count, np.int64), ids, ids, words, 10)
+        assert not len(found)
+        return time.process_time() - start
+
+    rounds(1000)
+    assert rounds(32_000) < 16 * max(rounds(8000), 0.02)
+
+
+def test_column_names_with_dots(spark):
+    docs = spark.createDataFrame([(1, "a", BOILERPLATE), (2, "b", BOILERPLATE)], "doc_id long, `a.b` string, text string")
+    found = drop_recurring_lines(docs)
+    assert found.columns == ["doc_id", "a.b", "text", "dropped_lines"]
+    assert sorted(tuple(r) for r in found.collect()) == [(1, "a", BOILERPLATE, 0), (2, "b", "", 1)]
