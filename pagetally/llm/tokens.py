@@ -24,6 +24,8 @@ BESIDE_SPACE = re.compile(r" [^\S ]|[^\S ] ")
 BYTE_CHARACTERS = {
     byte: 256 + i for i, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])
 }
+#: How they write a space.
+SPACE = chr(BYTE_CHARACTERS[0x20])
 #: Rows encoded and handed on together.
 ROWS_AT_ONCE = 1000
 
@@ -61,7 +63,11 @@ class TextEncoder:
 
     def _word_ids(self, word: str) -> bytes:
         """Ids of one word of letters, with or without a space before it, straight from the merge model."""
-        found = self.tokenizer.model.tokenize(word.encode("utf-8").decode("latin-1").translate(BYTE_CHARACTERS))
+        if word.isascii():
+            visible = SPACE + word[1:] if word[0] == " " else word
+        else:
+            visible = word.encode("utf-8").decode("latin-1").translate(BYTE_CHARACTERS)
+        found = self.tokenizer.model.tokenize(visible)
         return pack(f"<{len(found)}I", *[x.id for x in found])
 
     def _ids(self, texts: list[str]) -> list[bytes]:
@@ -85,20 +91,28 @@ class TextEncoder:
         return [b"".join(ids) for ids in found]
 
     def _piece_ids(self, new: list[str]) -> list[bytes]:
-        """Ids of unseen pieces; full stops and commas after a letter are pieces of their own."""
-        stems = [piece.rstrip(".,") for piece in new]
-        stems = [stem if stem[-1:].isalpha() else piece for stem, piece in zip(stems, new)]
-        parts = {text: None for piece, stem in zip(new, stems) for text in (_text(stem), piece[len(stem):])}
-        unseen = [text for text in parts if self._part(text) is None]
-        words = [text for text in unseen if text[text[:1] == " ":].isalpha()]
-        parts.update((word, self._word_ids(word)) for word in words)
-        mixed = [text for text in unseen if parts[text] is None]
-        parts.update(zip(mixed, self._ids(mixed)))
-        parts.update((text, self._part(text)) for text, ids in parts.items() if ids is None)
-        return [parts[_text(stem)] + parts[piece[len(stem):]] for piece, stem in zip(new, stems)]
-
-    def _part(self, text: str) -> bytes | None:
-        return self.known.get(text[1:] if text[:1] == " " and text[1:2] != START else START + text)
+        """Ids of unseen pieces.  Most are a word; full stops and commas after it are a token of their own."""
+        ids, mixed = [], []
+        for piece in new:
+            stem = piece.rstrip(".,")
+            if (stem[1:] if stem[:1] == START else stem).isalpha():
+                found = self.known.get(stem) or self._word_ids(_text(stem))
+                ids.append(found + self._mark_ids(piece[len(stem):]) if len(stem) < len(piece) else found)
+            else:
+                mixed.append(len(ids))
+                ids.append(piece)
+        for at, found in zip(mixed, self._ids([_text(ids[at]) for at in mixed])):
+            ids[at] = found
+        return ids
+
+    def _mark_ids(self, marks: str) -> bytes:
+        """Ids of full stops and commas."""
+        found = self.known.get(START + marks)
+        if found is None:
+            found = self._ids([marks])[0]
+            if len(marks) < 4:
+                self.known[START + marks] = found
+        return found
 
 
 def _text(piece: str) -> str:
