@@ -31,6 +31,8 @@ KNOWN_WORDS = 1_000_000
 CLASS_ROWS, WORD_ROWS = 128, 512
 #: Each round learns from another part of the documents; all tasks' weights are averaged after it.
 ROUNDS = 2
+#: Each task learns from at least so many tokens for each weight, so what tasks hand on stays small beside the texts.
+TOKENS_PER_WEIGHT = 3
 #: Tokens for one update, and its rate.
 UPDATE_TOKENS, RATE = 4096, 0.3
 #: Distinct words that a task counts before it hands them on.
@@ -291,9 +293,10 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
     counts = written(count_tokens(training), "word-counts")
     known = vocabulary(counts)
     weights = no_weights(known)
+    tasks = max(1, round(known.total / ROUNDS / TOKENS_PER_WEIGHT / sum(w.size for w in weights)))
     for i in range(ROUNDS):
         share = F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == i
-        weights = train_round(training.where(share), known, weights)
+        weights = train_round(training.where(share).coalesce(tasks), known, weights)
     base_total = np.log10(known.total + PSEUDO_COUNT * (known.distinct + 1))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
