@@ -15,7 +15,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     number of passes grows with the logarithm of the longest chain.  Links with
     a null end are left out; a link from a node to itself makes it a component.
     """
-    links = links.where("a is not null and b is not null")
+    links = written(links.where("a is not null and b is not null"), "links")
     loops = links.where("a = b").select(F.col("a").alias("node"), F.col("a").alias("root"))
     edges = written(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     while True:
