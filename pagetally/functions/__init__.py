@@ -4,6 +4,7 @@ from pagetally.functions.hours import (
     hour_label,
     hour_label_from_clean_file,
     hour_label_from_file,
+    hour_number,
     is_page_dump,
     next_hour_label,
     padded_hour,
@@ -24,6 +25,7 @@ __all__ = [
     "hour_label",
     "hour_label_from_clean_file",
     "hour_label_from_file",
+    "hour_number",
     "is_int64",
     "is_page_dump",
     "language_of",

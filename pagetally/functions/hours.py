@@ -83,3 +83,9 @@ def next_hour_label(label: Column) -> Column:
     Null when ``label`` is no valid hour.
     """
     return hour_label(F.timestamp_add("HOUR", F.lit(1), try_parse_hour(label)))
+
+
+def hour_number(label: Column) -> Column:
+    """Hours from 1970/01/01-00 to ``label``, so consecutive hours differ by 1; null when it is no valid hour."""
+    ts = try_parse_hour(label)
+    return (F.unix_date(ts.cast("date")) * 24 + F.hour(ts)).cast("long")

@@ -195,7 +195,7 @@ def line_outcomes(lines: DataFrame, words: tuple[str, ...] = EXCLUDED_WORDS) ->
 
 
 # Reference SQL of the cleaning steps, over a table or view named dump_lines.
-_CLASSIFIED = r"""
+CLASSIFIED_LINES_SQL = r"""
 WITH v AS (
   SELECT file_name, line, try(decode(line)) AS text FROM dump_lines
   WHERE regexp_full_match(file_name, 'pagecounts-[0-9]{8}-[0-9]{6}(\.gz)?')),
@@ -217,38 +217,38 @@ c AS (
   FROM t)
 """
 
-DROP_INVALID_UTF8_SQL = _CLASSIFIED + "SELECT file_name, text AS line FROM c WHERE text IS NOT NULL\n"
+DROP_INVALID_UTF8_SQL = CLASSIFIED_LINES_SQL + "SELECT file_name, text AS line FROM c WHERE text IS NOT NULL\n"
 
-TOKENIZE_LINES_SQL = _CLASSIFIED + "SELECT file_name, text AS line, tokens FROM c WHERE text IS NOT NULL\n"
+TOKENIZE_LINES_SQL = CLASSIFIED_LINES_SQL + "SELECT file_name, text AS line, tokens FROM c WHERE text IS NOT NULL\n"
 
-DROP_MALFORMED_SQL = _CLASSIFIED + """
+DROP_MALFORMED_SQL = CLASSIFIED_LINES_SQL + """
 SELECT file_name, tokens[1] AS project, tokens[2] AS title, tokens[3] AS views, tokens[4] AS bytes
 FROM c WHERE text IS NOT NULL AND len(tokens) = 4
 """
 
-EXCLUDE_TITLES_SQL = _CLASSIFIED + """
+EXCLUDE_TITLES_SQL = CLASSIFIED_LINES_SQL + """
 SELECT file_name, tokens[1] AS project, tokens[2] AS title, tokens[3] AS views, tokens[4] AS bytes
 FROM c WHERE reason IS NULL OR reason = 'bad_count'
 """
 
-NORMALIZE_LANGUAGE_SQL = _CLASSIFIED + """
+NORMALIZE_LANGUAGE_SQL = CLASSIFIED_LINES_SQL + """
 SELECT file_name, tokens[1] AS project, split_part(tokens[1], '.', 1) AS Language
 FROM c WHERE text IS NOT NULL AND len(tokens) = 4
 """
 
-STAMP_HOUR_SQL = _CLASSIFIED + "SELECT DISTINCT file_name, Date_time FROM c\n"
+STAMP_HOUR_SQL = CLASSIFIED_LINES_SQL + "SELECT DISTINCT file_name, Date_time FROM c\n"
 
-CLEAN_PAGECOUNTS_SQL = _CLASSIFIED + """
+CLEAN_PAGECOUNTS_SQL = CLASSIFIED_LINES_SQL + """
 SELECT split_part(tokens[1], '.', 1) AS Language, tokens[2] AS Page,
        CAST(tokens[3] AS BIGINT) AS View_count, CAST(tokens[4] AS BIGINT) AS Bytes_transferred, Date_time
 FROM c WHERE reason IS NULL
 """
 
-BAD_COUNT_LINES_SQL = _CLASSIFIED + "SELECT file_name, text AS line, bad_field FROM c WHERE reason = 'bad_count'\n"
+BAD_COUNT_LINES_SQL = CLASSIFIED_LINES_SQL + "SELECT file_name, text AS line, bad_field FROM c WHERE reason = 'bad_count'\n"
 
-QUARANTINE_LINES_SQL = _CLASSIFIED + "SELECT file_name, line, reason FROM c WHERE reason IS NOT NULL\n"
+QUARANTINE_LINES_SQL = CLASSIFIED_LINES_SQL + "SELECT file_name, line, reason FROM c WHERE reason IS NOT NULL\n"
 
-CLEAN_LINE_OUTCOMES_SQL = _CLASSIFIED + """
+CLEAN_LINE_OUTCOMES_SQL = CLASSIFIED_LINES_SQL + """
 SELECT file_name, any_value(Date_time) AS Date_time, COUNT(*) AS lines,
        COUNT(*) FILTER (WHERE reason = 'invalid_utf8') AS invalid_utf8,
        COUNT(*) FILTER (WHERE reason = 'malformed') AS malformed,

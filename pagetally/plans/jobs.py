@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pagetally.functions import hour_label_from_file
-from pagetally.operators import change, clean, daily, facts, languages, ranking
+from pagetally.operators import change, clean, daily, facts, history, landed, languages, ranking, trends
 from pagetally.plans import sinks, tables
 from pagetally.schemas import CLEAN_COLUMNS
 from pagetally.session import setting
@@ -245,6 +245,33 @@ def languages_report_job(
     return sinks.export_csv(report, folder, order=languages.language_order())
 
 
+def trending_pages_job(spark: SparkSession, fact_rows: DataFrame, folder: str, n: int = ranking.TOP_N) -> str:
+    """Exports the ``n`` pages per language and hour that most exceed their peak of the day before, as one ordered CSV file."""
+    return sinks.export_csv(trends.trending_pages(fact_rows, n), folder, order=ranking.report_order())
+
+
+def project_traffic_job(spark: SparkSession, lines: DataFrame, folder: str) -> str:
+    """Exports lines, views and bytes per project and hour of landed dumps as one ordered CSV file."""
+    return sinks.export_csv(landed.project_traffic(lines), folder, order=landed.project_traffic_order())
+
+
+def page_history_job(spark: SparkSession, fact_rows: DataFrame, name: str, buckets: int | None = None) -> str:
+    """Stores the view history of every page under ``name`` (database and view); returns the new table behind it.
+
+    The table is bucketed and sorted by ``Page``, so a query for one page reads one
+    bucket.  ``buckets`` is the session's number of shuffle partitions unless given.
+    Each run writes a table of its own, then points the view at it: readers see
+    either history whole, and a rerun counts no hour twice.  Tables of earlier runs
+    stay until their owner drops them.
+    """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"{name}_{uuid.uuid4().hex[:12]}"
+    pages = history.page_history(fact_rows, buckets)
+    pages.write.bucketBy(buckets, "Page").sortBy("Page").format("parquet").saveAsTable(table)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {table}")
+    return table
+
+
 def dump_to_top_pages(
     spark: SparkSession, lines: DataFrame, workdir: str, database: str, table: str = "view_facts"
 ) -> str:
@@ -359,7 +386,7 @@ SELECT nullif(Language, '') AS Language, Page, View_count, Bytes_transferred, Da
 FROM ({clean.CLEAN_PAGECOUNTS_SQL})
 """
 
-REINGESTED_HOURS_SQL = clean._CLASSIFIED + r""",
+REINGESTED_HOURS_SQL = clean.CLASSIFIED_LINES_SQL + r""",
 landed AS (SELECT Date_time, COUNT(*) FILTER (WHERE reason IS NULL) AS data_rows FROM c GROUP BY Date_time),
 earlier AS (
   SELECT regexp_replace(file_name, '^(.*/)?pagecounts-([0-9]{4})([0-9]{2})([0-9]{2})-([0-9]{2})[0-9]{4}\.csv$', '\2/\3/\4-\5') AS Date_time,

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagetally.operators import change, clean, daily, facts, languages, progress, ranking, titles
+from pagetally.operators import change, clean, daily, facts, landed, languages, progress, ranking, titles, trends
 from pagetally.plans import jobs, sinks, tables
 from pagetally.schemas import CLEAN_COLUMNS
 from pagetally.session import new_database_name, new_scratch_path
@@ -225,6 +225,24 @@ def daily_rollup_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(jobs.daily_rollup_job(spark, _facts(spark, folder), f"{db}.daily_views")).select(*daily.DAILY_COLUMNS)
 
 
+def page_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The view history of every page, stored from the whole fact table; returns its content."""
+    db = new_database_name()
+    tables.ensure_database(spark, db, new_scratch_path(spark, db))
+    jobs.page_history_job(spark, _facts(spark, folder), f"{db}.page_history")
+    return spark.table(f"{db}.page_history")
+
+
+def top_page_stays(spark: SparkSession, folder: str) -> DataFrame:
+    """Unbroken stretches of hours in which a page is among the ten most viewed of its language."""
+    return trends.top_page_stays(_facts(spark, folder))
+
+
+def audit_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Page-hours whose totals in the fact table don't agree with the landed dumps."""
+    return landed.audit_facts(_dumps(spark, folder), _facts(spark, folder))
+
+
 def hour_progress_report(
     spark: SparkSession, folder: str, start: str = "2011/12/31-18", end: str = "2012/1/4-5"
 ) -> DataFrame:
@@ -355,6 +373,22 @@ def languages_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_export(spark, out, "Language string, Nums bigint")
 
 
+def trending_pages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The trending pages exported as one CSV file, read back in file order."""
+    out = jobs.trending_pages_job(spark, _facts(spark, folder), new_scratch_path(spark, "trending"))
+    return sinks.read_export(
+        spark, out, "Date_time string, Language string, rank bigint, Page string, views bigint, previous_peak bigint, surge bigint"
+    )
+
+
+def project_traffic_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The traffic per project and hour exported as one CSV file, read back in file order."""
+    out = jobs.project_traffic_job(spark, _dumps(spark, folder), new_scratch_path(spark, "project-traffic"))
+    return sinks.read_export(
+        spark, out, "Date_time string, project string, Language string, lines bigint, views decimal(38,0), bytes decimal(38,0)"
+    )
+
+
 def export_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The language ranking exported as one CSV file, read back in file order."""
     return languages_report_job(spark, folder)
