@@ -15,8 +15,6 @@ SAMPLE_ROWS = 10_000
 #: From this local cosine on, a few coordinates rule out more vectors than lengths do.
 COORDINATE_COSINE = 0.8
 FOCUS = 4
-#: Buckets are dealt to so many lanes; each query block meets every lane.
-LANES = 32
 QUERIES_AT_ONCE = 256
 
 
@@ -89,10 +87,10 @@ def top_products(
     asked = asked.mapInArrow(with_floors, "id long, vector array<double>, floor double").withColumn("length", length)
     needed = F.when(F.col("length") > 0, F.col("floor") / F.col("length") * (1 - 1e-9) - 1e-6).otherwise(F.lit(float("-inf")))
     questions = pack(asked, F.lit(0), F.col("floor"), needed).select(
-        F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))).alias("lane"), F.col("ids").alias("query_ids"),
+        F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"), F.col("ids").alias("query_ids"),
         F.col("vectors").alias("queries"), F.col("extras").alias("floors"), F.col("least").alias("needed"))
     by_length = vectors.where(same_size).withColumn("length", length).repartitionByRange(F.col("length").desc(), "id")
     buckets = pack(by_length.sortWithinPartitions(F.col("length").desc()), F.lit(0), bound=F.col("length"))
-    buckets = buckets.withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(LANES)).cast("int"))
+    buckets = buckets.withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(lanes)).cast("int"))
     pairs = questions.join(buckets, (questions["lane"] == buckets["lane"]) & (buckets["most"] >= questions["needed"]))
     return ranked(best_products(pairs, k, prune_and_verify), k).withColumn("score", F.col("score").cast("long"))
