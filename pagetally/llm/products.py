@@ -67,8 +67,11 @@ def top_products(
 
     Vectors are sorted by length into buckets.  A bounded sample gives each query
     a score that its results must reach; query blocks only meet buckets long
-    enough for it, and `prune_and_verify` rules out most of the rest.
+    enough for it, and `prune_and_verify` rules out most of the rest.  Buckets are
+    dealt to as many lanes as the session has shuffle partitions, and each query
+    block goes to every lane, so the comparison uses the whole cluster.
     """
+    lanes = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     whole = F.transform("vector", lambda x: F.floor(x * scale).cast("double"))
     vectors = finite_vectors(df, id_column, vector_column).withColumn("vector", whole)
     sample_ids, sample = sample_vectors(vectors, SAMPLE_ROWS)
