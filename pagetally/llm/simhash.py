@@ -134,8 +134,10 @@ def fingerprint_links(distinct: DataFrame, max_distance: int) -> DataFrame:
             cell, value = cell[done:], value[done:]
             yield pa.record_batch([pa.array(found[:, 0].copy()), pa.array(found[:, 1].copy())], names=["a", "b"])
 
-    # A few tasks could hold all fingerprints, but each of these makes many cells.
-    spread = distinct.repartition(int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
+    # A few tasks could hold all fingerprints, but each of these makes many cells.  The key differs from
+    # that of the rows' own grouping, which Spark would otherwise keep and merge into few tasks.
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = distinct.repartition(tasks, F.xxhash64("fingerprint"))
     cells = spread.select(F.explode(grid_cells(segment_counts(F.col("fingerprint")), max_distance)).alias("cell"), "fingerprint")
     return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "a long, b long").distinct()
 
