@@ -29,7 +29,7 @@ from pagetally.llm.scratch import written
 LEADING = 2
 #: Lines are alike if so much of their words without digits, and at least half of all and two words, are equal.
 EQUAL_SHARE, EQUAL_WORDS = 0.6, 2
-#: A template recurs if its words in documents after the first add up to this number.
+#: A template, a line with all that are like it, recurs if its words in documents besides the first of that line add up to this number.
 REPEATED_WORDS = 10
 #: A leaf with more lines is compared by stretches of words, and one with more than the second number also by many tasks.
 SMALL_LEAF, LARGE_LEAF = 32, 100_000
@@ -88,55 +88,108 @@ def by_stretch(place: np.ndarray, codes: np.ndarray, ends: np.ndarray) -> tuple[
     return mix(place.view(np.uint64)[rows] + mix(sums[b] - sums[a] + nth.astype(np.uint64))), rows
 
 
-def recurring_in_places(place: np.ndarray, doc: np.ndarray, line: np.ndarray, words: pa.Array, repeated_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows whose line recurs, and for each the row of the first line that is like it.
+class Compared(NamedTuple):
+    """Rows of some places, and where each is compared with others.  Both are in order of place and document."""
 
-    Rows are in order of their place and document.  Each row of a place in turn is
-    compared with those after it that are not yet found, in all places at once.
-    """
-    ends = np.cumsum(pc.binary_length(words).to_numpy(zero_copy_only=False).astype(np.int64))
-    counts = np.diff(ends, prepend=0)
-    codes = np.frombuffer(b"".join(words.to_pylist()), np.uint8)
+    doc: np.ndarray
+    line: np.ndarray
+    counts: np.ndarray  # words of each row
+    ends: np.ndarray
+    codes: np.ndarray  # of all words
+    at: np.ndarray  # the places, those of many rows cut into one for each stretch of words
+    row: np.ndarray  # the row that stands in each
+
+    def alike(self, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Whether each row's line is like the other's.  Both have the same number of words."""
+        n = self.counts[rows]
+        upto = np.cumsum(n)
+        one, other = codes_of(self, rows), codes_of(self, others)
+        equal = np.add.reduceat((one == other) & (one > 0), upto - n, dtype=np.int64)
+        either = np.add.reduceat((one > 0) | (other > 0), upto - n, dtype=np.int64)
+        return (equal >= EQUAL_SHARE * either) & (equal >= EQUAL_WORDS) & (2 * equal >= n) | (self.line[rows] == self.line[others])
 
-    def codes_of(rows: np.ndarray, n: np.ndarray, within: np.ndarray) -> np.ndarray:
-        return codes[np.repeat((ends - counts)[rows], n) + within]
 
-    row, at = np.arange(len(place)), place.view(np.uint64)
-    sizes = np.diff(np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1], [True]]))) if len(at) else row
+def codes_of(lines: Compared, rows: np.ndarray) -> np.ndarray:
+    n = lines.counts[rows]
+    return lines.codes[np.repeat((lines.ends - lines.counts)[rows], n) + places_within(np.cumsum(n))]
+
+
+def compared(place: np.ndarray, doc: np.ndarray, line: np.ndarray, words: pa.Array) -> Compared:
+    ends = np.cumsum(pc.binary_length(words).to_numpy(zero_copy_only=False).astype(np.int64))
+    rows = Compared(doc, line, np.diff(ends, prepend=0), ends, np.frombuffer(b"".join(words.to_pylist()), np.uint8),
+                    place.view(np.uint64), np.arange(len(place)))
+    sizes = np.diff(np.flatnonzero(first_of_each(rows.at)), append=len(place))
     many = np.flatnonzero(np.repeat(sizes > SMALL_LEAF, sizes))
-    if len(many):
-        n = counts[many]
-        upto = np.cumsum(n)
-        shared, of = by_stretch(place[many], codes_of(many, n, places_within(upto)), upto)
-        order = np.lexsort((of, shared))
-        few = np.flatnonzero(np.repeat(sizes <= SMALL_LEAF, sizes))
-        row, at = np.concatenate([few, many[of[order]]]), np.concatenate([at[few], shared[order]])
-    starts = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]])) if len(at) else row
-    lead = np.repeat(starts, np.diff(starts, append=len(at)))
-    found, firsts, left = [np.empty(0, np.int64)], [np.empty(0, np.int64)], np.arange(len(at))
+    if not len(many):
+        return rows
+    shared, of = by_stretch(place[many], codes_of(rows, many), np.cumsum(rows.counts[many]))
+    order = np.lexsort((of, shared))
+    few = np.flatnonzero(np.repeat(sizes <= SMALL_LEAF, sizes))
+    return rows._replace(at=np.concatenate([rows.at[few], shared[order]]), row=np.concatenate([few, many[of[order]]]))
+
+
+def first_of_each(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    return np.concatenate([[True], values[1:] != values[:-1]])[: len(values)]
+
+
+def documents_alike(
+    place: np.ndarray, doc: np.ndarray, line: np.ndarray, words: pa.Array, asked: np.ndarray, repeated_words: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For the rows asked for, rows in other documents that are like them: one for each document, and no more than make a template recur.
+
+    Each row asked for in turn meets the one after it, the second after it and so
+    on, and after the last of its place the first.
+    """
+    rows = compared(place, doc, line, words)
+    starts = np.flatnonzero(first_of_each(rows.at))
+    sizes = np.diff(starts, append=len(rows.at))
+    start, size = np.repeat(starts, sizes), np.repeat(sizes, sizes)
+    left = np.flatnonzero(asked[rows.row] & (size > 1))
+    last, missing = rows.row[left], repeated_words - np.zeros(len(left), np.int64)
+    found, others, step = [np.empty(0, np.int64)], [np.empty(0, np.int64)], 1
+    while len(left):
+        own, other = rows.row[left], rows.row[start[left] + (left - start[left] + step) % size[left]]
+        # Documents stand together, so one that was counted can only be the last.
+        new = np.flatnonzero((doc[other] != doc[own]) & (doc[other] != doc[last]))
+        new = new[rows.alike(own[new], other[new])]
+        found.append(own[new])
+        others.append(other[new])
+        last[new] = other[new]
+        missing[new] -= rows.counts[own[new]]
+        step += 1
+        kept = (missing > 0) & (step < size[left])
+        left, last, missing = left[kept], last[kept], missing[kept]
+    return np.concatenate(found), np.concatenate(others)
+
+
+def recurring_in_places(
+    place: np.ndarray, doc: np.ndarray, line: np.ndarray, words: pa.Array, repeated_words: int, recurs: np.ndarray | bool = False
+) -> tuple[np.ndarray, np.ndarray]:
+    """Rows whose line recurs, and for each the row of the first line that is like it and whose template recurs.
+
+    A line of ``repeated_words`` words recurs with any that is like it; ``recurs``
+    tells which shorter ones do.  Rows are in order of their place and document.
+    Each is compared with those before it in turn, in all places at once.
+    """
+    rows = compared(place, doc, line, words)
+    leads = ((rows.counts >= repeated_words) | recurs)[rows.row]
+    # For each place in the order, the next one at or after it whose row leads.
+    following = np.append(np.where(leads, np.arange(len(leads)), len(leads)), len(leads))
+    following = np.minimum.accumulate(following[::-1])[::-1]
+    starts = np.flatnonzero(first_of_each(rows.at))
+    left, lead = np.arange(len(rows.at)), following[np.repeat(starts, np.diff(starts, append=len(rows.at)))]
+    found, firsts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     while True:
         later = left > lead
         left, lead = left[later], lead[later]
         if not len(left):
             break
-        rows, others = row[left], row[lead]
-        n = counts[rows]
-        upto = np.cumsum(n)
-        within = places_within(upto)
-        one, other = codes_of(rows, n, within), codes_of(others, n, within)
-        equal = np.add.reduceat((one == other) & (one > 0), upto - n, dtype=np.int64)
-        either = np.add.reduceat((one > 0) | (other > 0), upto - n, dtype=np.int64)
-        alike = np.flatnonzero((equal >= EQUAL_SHARE * either) & (equal >= EQUAL_WORDS) & (2 * equal >= n) | (line[rows] == line[others]))
-        docs, of = doc[rows[alike]], lead[alike]
-        next_lead = np.concatenate([[True], of[1:] != of[:-1]])[: len(of)]
-        new = (docs != doc[others[alike]]) & (next_lead | np.concatenate([[True], docs[1:] != docs[:-1]])[: len(of)])
-        group = np.cumsum(next_lead) - 1
-        recurs = alike[np.bincount(group[new], minlength=len(of))[group] * n[alike] >= repeated_words]
-        found.append(rows[recurs])
-        firsts.append(others[recurs])
-        kept = np.ones(len(left), bool)
-        kept[recurs] = False
-        left, lead = left[kept], lead[kept] + 1
+        own, other = rows.row[left], rows.row[lead]
+        recurring = rows.alike(own, other) & (doc[own] != doc[other])
+        found.append(own[recurring])
+        firsts.append(other[recurring])
+        left, lead = left[~recurring], following[lead[~recurring] + 1]
     return np.concatenate(found), np.concatenate(firsts)
 
 
@@ -160,6 +213,24 @@ def _places() -> Column:
     return F.when(F.col("large") & (n > LEADING + 1), F.transform(F.sequence(F.lit(0), cuts - 1), stretch)).otherwise(F.array("leaf"))
 
 
+def whole_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows in order of their first column, the place, cut only between places."""
+    held: list[pa.RecordBatch] = []
+    for batch in chain(batches, [None]):
+        if batch is not None and batch.num_rows:
+            held.append(batch)
+            # The last place may go on in the next batch.
+            if held[0].column(0)[0] == batch.column(0)[-1]:
+                continue
+        if not held or batch is not None and not batch.num_rows:
+            continue
+        rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+        place = rows.column(0).to_numpy()
+        done = len(place) if batch is None else int(np.searchsorted(place, place[-1]))
+        held = [rows.slice(done)] if done < len(place) else []
+        yield rows.slice(0, done)
+
+
 def recurring_lines(docs: DataFrame, repeated_words: int) -> DataFrame:
     """``doc_id`` and ``lines``: ids of the lines that recur and stood in a document with a smaller id before."""
 
@@ -178,24 +249,19 @@ def recurring_lines(docs: DataFrame, repeated_words: int) -> DataFrame:
                     [batch.column(0).take(pa.array(a + text[once])), pa.array(parsed.ids[once].view(np.int64)),
                      words.take(pa.array(once)).cast(pa.binary()), pa.array(leaves(parsed)[once].view(np.int64))], names=["doc_id", "line", "words", "leaf"])
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in whole_places(batches):
+            place, ids, line, words, asked = part.columns
+            found, others = documents_alike(
+                place.to_numpy(), ids.to_numpy(zero_copy_only=False), line.to_numpy(), words, asked.to_numpy(zero_copy_only=False), repeated_words)
+            yield pa.record_batch([line.take(pa.array(found)), ids.take(pa.array(others)), pc.binary_length(words).take(pa.array(found))], names=["line", "other", "n"])
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in chain(batches, [None]):
-            if batch is not None and batch.num_rows:
-                held.append(batch)
-                # The last place may go on in the next batch.
-                if held[0].column(0)[0] == batch.column(0)[-1]:
-                    continue
-            if not held or batch is not None and not batch.num_rows:
-                continue
-            rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-            place = rows.column(0).to_numpy()
-            done = len(place) if batch is None else int(np.searchsorted(place, place[-1]))
-            held = [rows.slice(done)] if done < len(place) else []
-            part = rows.slice(0, done)
-            ids = part.column(1).to_numpy(zero_copy_only=False)
-            found, first = recurring_in_places(place[:done], ids, part.column(2).to_numpy(), part.column(3), repeated_words)
-            yield pa.record_batch([part.column(2).take(pa.array(found)), part.column(1).take(pa.array(first))], names=["line", "first"])
+        for part in whole_places(batches):
+            place, ids, line, words, recurs = part.columns
+            found, first = recurring_in_places(
+                place.to_numpy(), ids.to_numpy(zero_copy_only=False), line.to_numpy(), words, repeated_words, recurs.to_numpy(zero_copy_only=False))
+            yield pa.record_batch([line.take(pa.array(found)), ids.take(pa.array(first))], names=["line", "first"])
 
     rows = docs.where("doc_id is not null").select("doc_id", "text")
     kind = rows.schema["doc_id"].dataType.simpleString()
@@ -205,10 +271,19 @@ def recurring_lines(docs: DataFrame, repeated_words: int) -> DataFrame:
     nth = F.dense_rank().over(Window.partitionBy("line").orderBy("doc_id"))
     enough = F.greatest(F.lit(2), F.ceil(F.lit(repeated_words) / F.greatest(F.length("words"), F.lit(1))) + 1)
     few = parsed.withColumn("nth", nth).where(F.col("nth") <= most).where(F.col("nth") <= enough)
+    few = few.withColumn("repeated", F.max("nth").over(Window.partitionBy("line")) >= enough)
     large = written(parsed.groupBy("leaf").count().where(F.col("count") > LARGE_LEAF).select("leaf", F.lit(True).alias("large")), "large-leaves")
-    placed = few.join(large, "leaf", "left").select("doc_id", "line", "words", F.explode(_places()).alias("place"))
-    compared = placed.select("place", "doc_id", "line", "words").repartition("place").sortWithinPartitions("place", "doc_id", "line").mapInArrow(
-        compare, f"line long, first {kind}")
+
+    def placed(rows: DataFrame, flag: Column) -> DataFrame:
+        rows = rows.join(large, "leaf", "left").select(F.explode(_places()).alias("place"), "doc_id", "line", "words", flag.alias("flag"))
+        return rows.repartition("place").sortWithinPartitions("place", "doc_id", "line")
+
+    # A short line needs several documents with lines like it, which may meet it in different places.
+    short = few.where((F.length("words") < repeated_words) & (F.col("leaf") != F.col("line")))
+    met = placed(short, (F.col("nth") == 1) & ~F.col("repeated")).mapInArrow(count, f"line long, other {kind}, n int")
+    templates = met.distinct().groupBy("line").agg(F.sum("n").alias("repeats")).where(F.col("repeats") >= repeated_words)
+    recurs = F.col("repeated") | F.col("repeats").isNotNull()
+    compared = placed(few.join(templates, "line", "left"), recurs).mapInArrow(compare, f"line long, first {kind}")
     recurring = compared.groupBy("line").agg(F.min("first").alias("first"))
     later = parsed.select("doc_id", "line").join(recurring, "line").where("doc_id > first")
     return later.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
@@ -243,11 +318,12 @@ def quoted(column: str) -> str:
 def drop_recurring_lines(docs: DataFrame, repeated_words: int = REPEATED_WORDS) -> DataFrame:
     """``docs`` without the lines whose template recurs, and ``dropped_lines``, their number in each document.
 
-    A line goes if a document with a smaller ``doc_id`` holds one like it, even if
-    that one goes because of a third.  So of lines that are linked by likeness,
-    directly or by way of others, the first always stays.  ``repeated_words`` says
-    how many words must be saved for a template to count, which protects short
-    lines that are alike by chance.  Blank lines stay.  A document whose every line
+    A line goes if a document with a smaller ``doc_id`` holds one like it whose
+    template recurs, even if that one goes because of a third.  So of lines that are
+    linked by likeness, directly or by way of others, the first always stays.
+    ``repeated_words`` says how many words the lines like one must have in other
+    documents for its template to recur, which protects short lines that are alike
+    by chance.  Blank lines stay.  A document whose every line
     goes stays with an empty text; null texts and rows without an id stay as
     they are.  Rows that share an id count as one document where their lines are
     compared.

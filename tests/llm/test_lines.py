@@ -117,6 +117,24 @@ def test_dropped_lines_are_those_that_comparing_all_lines_finds(spark, monkeypat
     assert [found[i][1] for i in range(len(made))] == expected and 40 < sum(expected) < 150
 
 
+@pytest.mark.parametrize("small, large", [(64, 100_000), (0, 100_000), (0, 0)])
+def test_short_templates_recur_whatever_the_size_of_their_leaf(spark, monkeypatch, small, large):
+    """The second and third line are like the first, but share different words with it."""
+    monkeypatch.setattr(lines, "SMALL_LEAF", small)
+    monkeypatch.setattr(lines, "LARGE_LEAF", large)
+    rows = [(0, "see also red green blue"), (1, "see also red white black"), (2, "see also pink brown blue")]
+    found = cleaned(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found == {0: (rows[0][1], 0), 1: ("", 1), 2: ("", 1)}
+    # Made-up lines of 5 to 9 words in one leaf for each length.
+    random_ = random.Random(5)
+    made = [" ".join(["see", "also", *random_.choices("abcd", k=3 + i % 5)]) for i in range(120)]
+    found = cleaned(spark.createDataFrame([(i // 2, made[i] + "\n" + made[i + 1]) for i in range(0, 120, 2)], "doc_id long, text string"))
+    docs = [{j // 2 for j in range(120) if alike(line, made[j])} - {made.index(line) // 2} for line in made]
+    recurs = [len(docs[i]) * len(made[i].split()) >= 10 for i in range(120)]
+    goes = [any(recurs[j] and alike(made[i], made[j]) for j in range(i // 2 * 2)) for i in range(120)]
+    assert [found[i][1] for i in range(60)] == [goes[2 * i] + goes[2 * i + 1] for i in range(60)]
+
+
 def test_variable_words_may_stand_anywhere(spark):
     """One word varies in each fifth of the line."""
     words = "the quick letter of this week goes out to all our readers at home and abroad with best wishes from the team".split()
