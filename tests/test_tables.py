@@ -6,6 +6,7 @@ import threading
 
 import pytest
 
+from pagetally.operators import ranking
 from pagetally.plans import jobs, tables
 from pagetally.session import new_database_name
 from pagetally.sources import cleancsv, dumps
@@ -187,6 +188,18 @@ def write_gz(path, data):
         f.write(data)
 
 
+def test_incremental_ingest_deals_the_rows_of_its_partials_once(spark):
+    """The sums of partials and their files share one shuffle; top pages send only each task's leading rows."""
+    rows = [("en", f"P{n % 40}", n % 40, f"2012/01/01-0{h}") for n in range(80) for h in range(2)]
+    partials = spark.createDataFrame(rows, "Language string, Page string, Total_views long, Date_time string")
+    sums = ingest._sum_partials(partials, hours=2)
+    assert sums._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {(r.Page, r.Date_time): r.Total_views for r in sums.collect()} == {(p, h): 2 * v for _, p, v, h in rows}
+    leading = ranking.leading_rows(partials, 3)
+    assert "WindowGroupLimit" in leading._jdf.queryExecution().executedPlan().toString().split("Exchange")[-1]
+    assert sorted(r.Page for r in leading.collect()) == sorted(["P37", "P38", "P39"] * 4)
+
+
 def test_incremental_ingest_resumes_and_counts_late_lines_once(spark, tmp):
     land, out, ck = f"{tmp}/land", f"{tmp}/out", f"{tmp}/ck"
     write_gz(f"{land}/a/pagecounts-20120101-000000.gz", b"en A 1 1\nen A 2 1\nen B 5 1")
